@@ -55,3 +55,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{root}/rdd")
     return root
+
+
+OUTPUT_CONF = "spark.crmpages.output.dir"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where jobs publish their tables: ``spark.crmpages.output.dir`` if set,
+    else a ``tables`` folder inside the shared checkpoint folder."""
+    path = spark.conf.get(OUTPUT_CONF, None)
+    return path.rstrip("/") if path else f"{checkpoint_root(spark)}/tables"
