@@ -5,8 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crmpages.plans import feeds, histories, reports
+from crmpages.plans import activities, changes, feeds, histories, reports
+from crmpages.session import output_root
+from crmpages.sinks.tables import new_run_id
 from crmpages.sources import CrmSources
+from crmpages.streaming import jobs as streams
 
 
 def _src(spark: SparkSession, base: str) -> CrmSources:
@@ -83,3 +86,109 @@ def entity_last_activity(spark: SparkSession, base: str) -> DataFrame:
 
 def contact_report_unpivot(spark: SparkSession, base: str) -> DataFrame:
     return histories.contact_report_unpivot(_src(spark, base))
+
+
+# ---------------------------------------------------------------- activities
+
+
+def email_body_scrub(spark: SparkSession, base: str) -> DataFrame:
+    return activities.email_body_scrub(_src(spark, base))
+
+
+def strip_markup_tags(spark: SparkSession, base: str) -> DataFrame:
+    return activities.strip_markup_tags(_src(spark, base))
+
+
+def strip_style_tokens(spark: SparkSession, base: str) -> DataFrame:
+    return activities.strip_style_tokens(_src(spark, base))
+
+
+def strip_brace_blocks(spark: SparkSession, base: str) -> DataFrame:
+    return activities.strip_brace_blocks(_src(spark, base))
+
+
+def strip_html_entities(spark: SparkSession, base: str) -> DataFrame:
+    return activities.strip_html_entities(_src(spark, base))
+
+
+def activity_code_labels(spark: SparkSession, base: str) -> DataFrame:
+    return activities.activity_code_labels(_src(spark, base))
+
+
+def activity_author_filter(spark: SparkSession, base: str) -> DataFrame:
+    return activities.activity_author_filter(_src(spark, base))
+
+
+def activity_sample_by_type(spark: SparkSession, base: str) -> DataFrame:
+    return activities.activity_sample_by_type(_src(spark, base))
+
+
+def activity_regarding_resolution(spark: SparkSession, base: str) -> DataFrame:
+    return activities.activity_regarding_resolution(_src(spark, base))
+
+
+def regarding_name_drift(spark: SparkSession, base: str) -> DataFrame:
+    return activities.regarding_name_drift(_src(spark, base))
+
+
+def owner_monthly_activity(spark: SparkSession, base: str) -> DataFrame:
+    return activities.owner_monthly_activity(_src(spark, base))
+
+
+def activity_hourly_profile(spark: SparkSession, base: str) -> DataFrame:
+    return activities.activity_hourly_profile(_src(spark, base))
+
+
+def approx_top_subject_terms(spark: SparkSession, base: str) -> DataFrame:
+    return activities.approx_top_subject_terms(_src(spark, base))
+
+
+def approx_authors_per_month(spark: SparkSession, base: str) -> DataFrame:
+    return activities.approx_authors_per_month(_src(spark, base))
+
+
+# ---------------------------------------------------------------- changes
+
+
+def activity_snapshot_clean(spark: SparkSession, base: str) -> DataFrame:
+    return changes.activity_snapshot_clean(_src(spark, base), f"{output_root(spark)}/snapshot/{new_run_id()}")
+
+
+def activity_change_merge(spark: SparkSession, base: str) -> DataFrame:
+    return changes.activity_change_merge(_src(spark, base), f"{output_root(spark)}/merge/{new_run_id()}")
+
+
+def change_feed_stale_rows(spark: SparkSession, base: str) -> DataFrame:
+    return changes.change_feed_stale_rows(_src(spark, base))
+
+
+def report_change_pages(spark: SparkSession, base: str) -> DataFrame:
+    return changes.report_change_pages(_src(spark, base))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = f"{output_root(spark)}/streams/{name}/{new_run_id()}"
+    return f"{run}/table", f"{run}/checkpoint"
+
+
+def activity_change_stream_apply(spark: SparkSession, base: str) -> DataFrame:
+    """Seed the current table from the activity table, then apply the change
+    feed as a stream until all of it is read."""
+    table, ckpt = _stream_dirs(spark, "activity_change_stream_apply")
+    applier = streams.ChangeApplier(spark, table)
+    applier.seed(_src(spark, base).activities)
+    streams.apply_change_stream(spark, streams.stream_table(spark, base, "crm_activity_changes"), applier, ckpt)
+    return applier.current()
+
+
+def activity_stream_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, "activity_stream_daily_counts")
+    return streams.daily_counts_stream(spark, streams.stream_table(spark, base, "crm_activities"), table, ckpt)
+
+
+def entity_latest_activity_stream(spark: SparkSession, base: str) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, "entity_latest_activity_stream")
+    return streams.latest_activity_stream(spark, streams.stream_table(spark, base, "crm_activities"), table, ckpt)
