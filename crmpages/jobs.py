@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crmpages.plans import activities, changes, feeds, histories, reports
+from crmpages.plans import activities, analytics, changes, feeds, histories, reports
 from crmpages.session import output_root
 from crmpages.sinks.tables import new_run_id
 from crmpages.sources import CrmSources
@@ -192,3 +192,74 @@ def activity_stream_daily_counts(spark: SparkSession, base: str) -> DataFrame:
 def entity_latest_activity_stream(spark: SparkSession, base: str) -> DataFrame:
     table, ckpt = _stream_dirs(spark, "entity_latest_activity_stream")
     return streams.latest_activity_stream(spark, streams.stream_table(spark, base, "crm_activities"), table, ckpt)
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def activity_type_monthly_mix(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.activity_type_monthly_mix(_src(spark, base))
+
+
+def top_authors_monthly(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.top_authors_monthly(_src(spark, base))
+
+
+def stale_open_opportunities(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.stale_open_opportunities(_src(spark, base))
+
+
+def win_rate_by_activity_volume(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.win_rate_by_activity_volume(_src(spark, base))
+
+
+def won_lost_activity_profile(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.won_lost_activity_profile(_src(spark, base))
+
+
+def opportunity_first_last_touch(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.opportunity_first_last_touch(_src(spark, base))
+
+
+def owner_cross_touches(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.owner_cross_touches(_src(spark, base))
+
+
+def inside_sales_workload(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.inside_sales_workload(_src(spark, base))
+
+
+def primary_contact_engagement(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.primary_contact_engagement(_src(spark, base))
+
+
+def campaign_activity_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.campaign_activity_rollup(_src(spark, base))
+
+
+def account_activity_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.account_activity_rollup(_src(spark, base))
+
+
+def contact_activity_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.contact_activity_gaps(_src(spark, base))
+
+
+def activity_type_transitions(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.activity_type_transitions(_src(spark, base))
+
+
+def contact_activity_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.contact_activity_sessions(_src(spark, base))
+
+
+def contact_activity_rolling_30d(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.contact_activity_rolling_30d(_src(spark, base))
+
+
+def duplicate_contact_candidates(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.duplicate_contact_candidates(_src(spark, base))
+
+
+def opportunity_feed_monthly_export(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.opportunity_feed_monthly_export(_src(spark, base), f"{output_root(spark)}/export/{new_run_id()}")

@@ -113,3 +113,73 @@ def assign_slots(df: DataFrame, rank: str = "rank", page_size: int = 50) -> Data
     return df.withColumn("range", (F.floor(r0 / F.lit(page_size)) + 1).cast("int")).withColumn(
         "slot", (F.pmod(r0, F.lit(page_size)) + 1).cast("int")
     )
+
+
+def hot_partitions(hot: dict[str, int], rows_per_task: int, factor: int = 1) -> int:
+    return max(2, math.ceil(factor * sum(hot.values()) / max(1, rows_per_task)))
+
+
+def previous_values_plain(df: DataFrame, key: str, order: list[Column], cols: list[str]) -> DataFrame:
+    """Add ``prev_<c>``: the value on the previous row of the key (``lag``)."""
+    w = Window.partitionBy(key).orderBy(*order)
+    return df.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols])
+
+
+def previous_values_hot(df: DataFrame, key: str, order: list[Column], cols: list[str], n_parts: int) -> DataFrame:
+    """``previous_values_plain`` for hot keys: rows are numbered by the
+    distributed ranking and matched to their predecessor by an equi-join on
+    (key, rank), which is unique on both sides, so no task gets a whole key."""
+    ranked = _distributed(df, key, order, "_rank", None, n_parts)
+    prev = ranked.select(F.col(key), (F.col("_rank") + 1).alias("_rank"), *[F.col(c).alias(f"prev_{c}") for c in cols])
+    return ranked.join(prev, [key, "_rank"], "left").drop("_rank")
+
+
+def previous_values_parts(df, key, order, cols, hot=None, rows_per_task=1_000_000) -> list[DataFrame]:
+    cold, hot_rows = split_hot(df, key, hot)
+    parts = [previous_values_plain(cold, key, order, cols)]
+    if hot_rows is not None:
+        parts.append(previous_values_hot(hot_rows, key, order, cols, hot_partitions(hot, rows_per_task)))
+    return parts
+
+
+def trailing_count_plain(df: DataFrame, key: str, position: str, width: int, out: str) -> DataFrame:
+    """Add ``out``: rows of the same key with ``position`` (a number, e.g.
+    epoch microseconds) in [position - width, position], by a range frame."""
+    w = Window.partitionBy(key).orderBy(F.col(position)).rangeBetween(-width, 0)
+    return df.withColumn(out, F.count(F.lit(1)).over(w))
+
+
+def trailing_count_hot(df: DataFrame, key: str, position: str, width: int, out: str, row_id: str,
+                       n_parts: int) -> DataFrame:
+    """``trailing_count_plain`` for hot keys.  Each row (identified by the
+    unique ``row_id``) adds a probe just before ``position - width`` and one
+    just after ``position``; a distributed running count of the real rows,
+    read at the two probes, gives the count between them."""
+    pos = F.col(position)
+
+    def event(p, kind, weight):
+        return df.select(F.col(key), p.alias("_p"), F.lit(kind).alias("_kind"), F.col(row_id).alias("_rid"),
+                         F.lit(weight).alias("_w"))
+
+    events = event(pos - F.lit(width), 0, 0).unionByName(event(pos, 1, 1)).unionByName(event(pos, 2, 0))
+    summed = _distributed(events, key, [F.col("_p"), F.col("_kind"), F.col("_rid")], "_s", "_w", 3 * n_parts)
+    probes = summed.where(F.col("_kind") != 1).groupBy(F.col("_rid").alias(row_id)).agg(
+        (F.max(F.when(F.col("_kind") == 2, F.col("_s"))) - F.max(F.when(F.col("_kind") == 0, F.col("_s")))).alias(out)
+    )
+    return df.join(probes, row_id)
+
+
+def trailing_count_parts(df, key, position, width, out, row_id, hot=None, rows_per_task=1_000_000) -> list[DataFrame]:
+    cold, hot_rows = split_hot(df, key, hot)
+    parts = [trailing_count_plain(cold, key, position, width, out)]
+    if hot_rows is not None:
+        parts.append(trailing_count_hot(hot_rows, key, position, width, out, row_id, hot_partitions(hot, rows_per_task)))
+    return parts
+
+
+def running_sum_plain(df: DataFrame, key: str, order: list[Column], out: str, weight: str | None = None) -> DataFrame:
+    return _plain(df, key, order, out, weight)
+
+
+def running_sum_hot(df: DataFrame, key: str, order: list[Column], out: str, weight: str | None, n_parts: int) -> DataFrame:
+    return _distributed(df, key, order, out, weight, n_parts)

@@ -30,7 +30,7 @@ from crmpages.config import DEFAULT_SETTINGS, EMAIL_TYPE_CODE, ReportSettings
 from crmpages.functions.columns import alias_names, blank_if_null, clip, decode_or_code, to_minute, trim_spaces
 from crmpages.functions.text import clean_description
 from crmpages.operators.joins import join_on_key
-from crmpages.operators.ordering import _distributed, _plain, assign_slots, newest_first
+from crmpages.operators.ordering import assign_slots, hot_partitions, newest_first, running_sum_hot, running_sum_plain
 from crmpages.operators.reshape import PageSpec, empty_slots, paged_pivot, slot_columns
 from crmpages.operators.skew import union_all
 from crmpages.plans.feeds import KEY, Feed, contact_feed_internal, opportunity_feed_internal
@@ -223,12 +223,9 @@ def rank_feed_parts(feed: Feed, parts: list[DataFrame], ts: str, settings: Repor
     """Rank rows newest first within each entity: the cold part by a window,
     the hot part (if any) by the distributed ranking."""
     order = newest_first(ts, "activity_id")
-    out = [_plain(parts[0], KEY, order, "rank", None)]
+    out = [running_sum_plain(parts[0], KEY, order, "rank")]
     if len(parts) > 1:
-        import math
-
-        n_parts = max(2, math.ceil(sum(feed.hot.values()) / max(1, settings.rows_per_task)))
-        out.append(_distributed(parts[1], KEY, order, "rank", None, n_parts))
+        out.append(running_sum_hot(parts[1], KEY, order, "rank", None, hot_partitions(feed.hot, settings.rows_per_task)))
     return out
 
 
