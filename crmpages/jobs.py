@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crmpages.plans import activities, analytics, changes, feeds, histories, reports
+from crmpages.plans import activities, analytics, changes, feeds, graphs, histories, models, reports, run, sketches, validation
 from crmpages.session import output_root
 from crmpages.sinks.tables import new_run_id
 from crmpages.sources import CrmSources
@@ -263,3 +263,43 @@ def duplicate_contact_candidates(spark: SparkSession, base: str) -> DataFrame:
 
 def opportunity_feed_monthly_export(spark: SparkSession, base: str) -> DataFrame:
     return analytics.opportunity_feed_monthly_export(_src(spark, base), f"{output_root(spark)}/export/{new_run_id()}")
+
+
+# ---------------------------------------------------------------- checks, run, sketches, graphs, models
+
+
+def crm_source_validation(spark: SparkSession, base: str) -> DataFrame:
+    return validation.crm_source_validation(_src(spark, base))
+
+
+def report_column_violations(spark: SparkSession, base: str) -> DataFrame:
+    return reports.report_column_violations(_src(spark, base))
+
+
+def activity_reports_run(spark: SparkSession, base: str) -> DataFrame:
+    """Build, validate and publish both reports under ``<output>/reports``."""
+    return run.activity_reports_run(_src(spark, base), f"{output_root(spark)}/reports")
+
+
+def approx_entities_per_author(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.approx_entities_per_author(_src(spark, base))
+
+
+def approx_history_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.approx_history_quantiles(_src(spark, base))
+
+
+def contact_account_components(spark: SparkSession, base: str) -> DataFrame:
+    return graphs.contact_account_components(_src(spark, base))
+
+
+def author_owner_pagerank(spark: SparkSession, base: str) -> DataFrame:
+    return graphs.author_owner_pagerank(_src(spark, base))
+
+
+def opportunity_win_model(spark: SparkSession, base: str) -> DataFrame:
+    return models.opportunity_win_model(_src(spark, base), f"{output_root(spark)}/models/win/{new_run_id()}")
+
+
+def contact_engagement_segments(spark: SparkSession, base: str) -> DataFrame:
+    return models.contact_engagement_segments(_src(spark, base))

@@ -362,3 +362,60 @@ def contact_report_summary(src: CrmSources, settings: ReportSettings = DEFAULT_S
 
 def opportunity_report_summary(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     return summary_frame(src.spark, OPPORTUNITY_REPORT, summary_counts(OPPORTUNITY_REPORT, src, settings))
+
+
+# ---------------------------------------------------------------- header rows
+
+
+def report_header_rows(spec: ReportSpec, src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS,
+                       keep_quarantined: bool = True) -> DataFrame:
+    """Header values of every report row before clipping, computed from a
+    narrow ranking (no slot payload): one row per page from its slot-1
+    activity, one per inactive entity.  With ``keep_quarantined`` the
+    NULL-status opportunities are included as a report without quarantine
+    would hold them."""
+    feed = feed_for(spec, src, settings)
+    parts = [p.select(KEY, "activity_id", F.col("created_on").alias("_ts"),
+                      blank_if_null(clip("regarding_name", 300)).alias("_page_name")) for p in feed.parts]
+    if not keep_quarantined:
+        parts = [_reportable(spec, p) for p in parts]
+    ranked = union_all(rank_feed_parts(feed, parts, "_ts", settings))
+    firsts = ranked.where(F.pmod(F.col("rank") - 1, F.lit(settings.page_size)) == 0).select(KEY, "_page_name")
+    entities = feed.entities if keep_quarantined else _reportable(spec, feed.entities)
+    headers = entities.select(F.col(KEY), *active_header(spec, settings))
+    active = join_on_key(firsts, headers, KEY, feed.hot).select(
+        *[F.col("_page_name").alias(h.name) if h.name == spec.name_column
+          else (F.col(KEY).alias(h.name) if h.name == spec.id_column else F.col(h.name)) for h in spec.header]
+    )
+    used = union_all([p.select(KEY) for p in feed.parts]).distinct()
+    backfill = entities.join(used, KEY, "left_anti").select(*backfill_header(spec, settings))
+    return active.unionByName(backfill)
+
+
+def header_violations(headers: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Per header column: required values that are NULL, and values longer
+    than the column width (code points, trailing spaces ignored)."""
+    from crmpages.functions.columns import text_length
+
+    aggs = []
+    for h in spec.header:
+        nulls = F.count_if(F.col(h.name).isNull()) if h.required else F.lit(0)
+        over = F.count_if(text_length(h.name) > F.lit(h.width)) if h.width else F.lit(0)
+        aggs += [nulls.cast("long").alias(f"n{len(aggs)}"), over.cast("long").alias(f"n{len(aggs) + 1}")]
+    row = headers.agg(*aggs)
+    entries = F.array(*[
+        F.struct(F.lit(h.name).alias("column_name"), F.col(f"n{2 * i}").alias("nulls"),
+                 F.col(f"n{2 * i + 1}").alias("over_width"))
+        for i, h in enumerate(spec.header)
+    ])
+    return row.select(F.explode(entries).alias("e")).select(
+        F.lit(spec.kind).alias("report"), "e.column_name", "e.nulls", "e.over_width"
+    )
+
+
+def report_column_violations(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Required NULLs and over-long header values of both reports, before
+    clipping and before holding back NULL-status opportunities."""
+    return header_violations(report_header_rows(CONTACT_REPORT, src, settings), CONTACT_REPORT).unionByName(
+        header_violations(report_header_rows(OPPORTUNITY_REPORT, src, settings), OPPORTUNITY_REPORT)
+    )

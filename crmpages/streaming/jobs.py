@@ -172,3 +172,22 @@ def latest_activity_stream(spark: SparkSession, stream: DataFrame, root: str, ch
         return spark.createDataFrame([], "regarding_id string, activities bigint, last_created_on timestamp_ntz, "
                                          "last_activity_id string, last_type_code int")
     return out
+
+
+# Reference SQL: what each stream holds once all input is read.
+ACTIVITY_STREAM_DAILY_COUNTS_SQL = """
+SELECT CAST(created_on AS DATE) AS activity_date, type_code, count(*) AS activities
+FROM (SELECT DISTINCT activity_id, created_on, type_code FROM crm_activities)
+WHERE created_on IS NOT NULL GROUP BY ALL
+"""
+
+ENTITY_LATEST_ACTIVITY_STREAM_SQL = """
+WITH a AS (SELECT DISTINCT activity_id, upper(regarding_id) AS k, created_on, type_code FROM crm_activities
+           WHERE regarding_id IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY created_on DESC NULLS LAST, activity_id) AS rn,
+             count(*) OVER (PARTITION BY k) AS n FROM a)
+SELECT k AS regarding_id, n AS activities, created_on AS last_created_on,
+       CASE WHEN created_on IS NOT NULL THEN activity_id END AS last_activity_id,
+       CASE WHEN created_on IS NOT NULL THEN type_code END AS last_type_code
+FROM r WHERE rn = 1
+"""

@@ -45,21 +45,11 @@ def test_change_stream_survives_a_stop(spark, sf001):
 def test_daily_counts_stream(spark, sf001):
     stream = sj.stream_table(spark, sf001, "crm_activities")
     out = sj.daily_counts_stream(spark, stream, tempfile.mkdtemp(), tempfile.mkdtemp())
-    assert_same_rows(out.select("activity_date", "type_code", "activities"), duck(sf001), """
-        SELECT CAST(created_on AS DATE) AS activity_date, type_code, count(*) AS activities
-        FROM (SELECT DISTINCT activity_id, created_on, type_code FROM crm_activities)
-        WHERE created_on IS NOT NULL GROUP BY ALL""")
+    assert_same_rows(out.select("activity_date", "type_code", "activities"), duck(sf001),
+                     sj.ACTIVITY_STREAM_DAILY_COUNTS_SQL)
 
 
 def test_latest_activity_stream(spark, sf001):
     stream = sj.stream_table(spark, sf001, "crm_activities")
     out = sj.latest_activity_stream(spark, stream, tempfile.mkdtemp(), tempfile.mkdtemp(), buckets=4)
-    assert_same_rows(out, duck(sf001), """
-        WITH a AS (SELECT DISTINCT activity_id, upper(regarding_id) AS k, created_on, type_code FROM crm_activities
-                   WHERE regarding_id IS NOT NULL),
-        r AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY created_on DESC NULLS LAST, activity_id) AS rn,
-                     count(*) OVER (PARTITION BY k) AS n FROM a)
-        SELECT k AS regarding_id, n AS activities, created_on AS last_created_on,
-               CASE WHEN created_on IS NOT NULL THEN activity_id END AS last_activity_id,
-               CASE WHEN created_on IS NOT NULL THEN type_code END AS last_type_code
-        FROM r WHERE rn = 1""")
+    assert_same_rows(out, duck(sf001), sj.ENTITY_LATEST_ACTIVITY_STREAM_SQL)
