@@ -29,8 +29,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "crmpa
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get(CHECKPOINT_CONF, None):
-        spark.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="crmpages-ckpt-"))
     ensure_checkpoint_dir(spark)
     return spark
 
@@ -38,14 +36,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "crmpa
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming progress need it; on a cluster it
-    must be a shared file system path, so it is never invented here.
+    Jobs that cut lineage or keep streaming progress need it.  On a cluster it
+    must be a shared file system path, so it is never invented there; a
+    local-mode session without one gets a fresh folder of its own machine.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a shared folder before running this job"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a shared folder before running this job"
+            )
+        path = tempfile.mkdtemp(prefix="crmpages-ckpt-")
+        spark.conf.set(CHECKPOINT_CONF, path)
     return path.rstrip("/")
 
 
