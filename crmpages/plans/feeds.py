@@ -123,11 +123,19 @@ class Feed:
     entities: DataFrame
     hot: dict[str, int]
     kind: str
+    keys_only: DataFrame | None = None
 
     @property
     def df(self) -> DataFrame:
         return union_all(self.parts)
 
+    @property
+    def keys(self) -> DataFrame:
+        """(``_key``, ``activity_id``, ``reportable``) of every feed row,
+        joined to the eligibility keys only - no header lookups - for the
+        narrow profiling pass."""
+        return self.keys_only
+
 
 def _decode(df: DataFrame, settings: ReportSettings) -> DataFrame:
     return df.withColumn("type", decode_label("type_code", settings.type_labels, UNKNOWN_LABEL)).withColumn(
@@ -148,7 +156,15 @@ def _build(src: CrmSources, entities: DataFrame, kind: str, settings: ReportSett
     # The cold join output is hash-partitioned on _key, so removing copies by
     # (_key, activity_id) needs no further shuffle.
     parts = [_decode(p.dropDuplicates([KEY, "activity_id"]), settings) for p in joined]
-    return Feed(parts, entities, hot, kind)
+    reportable = F.col("opp_state_code").isNotNull() if "opp_state_code" in entities.columns else F.lit(True)
+    eligible = entities.select(KEY, reportable.alias("reportable"))
+    narrow = acts.select(KEY, "activity_id")
+    cold_k, hot_k = split_hot(narrow, KEY, hot)
+    keyed = [cold_k.join(eligible, KEY, "inner")]
+    if hot_k is not None:
+        keyed.append(hot_k.join(F.broadcast(eligible.where(F.col(KEY).isin(list(hot)))), KEY, "inner"))
+    keys_only = union_all([k.dropDuplicates([KEY, "activity_id"]) for k in keyed])
+    return Feed(parts, entities, hot, kind, keys_only)
 
 
 def contact_feed_internal(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS, hot=None) -> Feed:

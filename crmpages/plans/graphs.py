@@ -96,7 +96,7 @@ def author_owner_edges(src: CrmSources, settings: ReportSettings = DEFAULT_SETTI
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 1000,
-             chunk: int = 5, broadcast_nodes: int = 1_000_000) -> DataFrame:
+             chunk: int = 5) -> DataFrame:
     """PageRank of a weighted directed graph given as (src, dst, w).
 
     With the mass of dangling nodes spread evenly (like the teleport), the
@@ -104,9 +104,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     holds the out-weight-normalised edges and dangling nodes have no column.
     Iterating that system needs no per-iteration scalar, so ``chunk``
     iterations run as one job between checkpoints; the vector is normalised
-    to sum 1 at the end.  The rank vector has one row per node; when its
-    counted size is below ``broadcast_nodes`` it is broadcast into the edge
-    join, otherwise both sides shuffle.
+    to sum 1 at the end.  AQE picks the join strategy from the measured
+    size of the rank vector (one row per node) at every iteration.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -116,20 +115,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     if n == 0:
         return spark.createDataFrame([], "name string, rank double")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
-    small = n <= broadcast_nodes
-
-    def vec(df):
-        return F.broadcast(df) if small else df
-
+    # A zero-weight self-loop per node makes every node a destination, so one
+    # join and one aggregation per iteration yield the whole next vector.
+    loops = nodes.select(F.col("name").alias("src"), F.col("name").alias("dst"), F.lit(0.0).alias("p"))
+    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
+    norm = norm.unionByName(loops).checkpoint()
     x = nodes.select("name", F.lit(1.0 / n).alias("x"))
     for _ in range(0, max_iter, chunk):
         cur = x
         for _ in range(chunk):
-            inflow = norm.join(vec(cur.select(F.col("name").alias("src"), "x")), "src").groupBy(
-                F.col("dst").alias("name")).agg(F.sum(F.col("x") * F.col("p")).alias("inflow"))
-            cur = nodes.join(vec(inflow), "name", "left").select(
-                "name", (F.lit(1.0 / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x"))
+            cur = norm.join(cur.select(F.col("name").alias("src"), "x"), "src").groupBy(
+                F.col("dst").alias("name")).agg(
+                (F.lit(1.0 / n) + F.lit(damping) * F.sum(F.col("x") * F.col("p"))).alias("x"))
         cur = cur.checkpoint()
         delta = cur.join(x.withColumnRenamed("x", "_old"), "name").agg(
             F.sum(F.abs(F.col("x") - F.col("_old")))).first()[0]

@@ -238,10 +238,11 @@ def build_report(
 ) -> ReportBuild:
     started = time.time()
     feed = feed_for(spec, src, settings, hot)
-    prof = profile(history_sizes(feed.df), settings.page_size)
+    prof = profile(history_sizes(feed.keys), settings.page_size)
     n = prof.n_slots if n_slots is None else n_slots
     kept = [_reportable(spec, p) for p in feed.parts]
-    report_prof = prof if spec.kind == "contact" else profile(history_sizes(union_all(kept)), settings.page_size)
+    report_prof = prof if spec.kind == "contact" else profile(
+        history_sizes(feed.keys.where(F.col("reportable"))), settings.page_size)
 
     cleaned = [_clean_slots(p, settings) for p in kept]
     ranked = rank_feed_parts(feed, cleaned, "_ts", settings)
@@ -338,8 +339,7 @@ def summary_counts(spec: ReportSpec, src: CrmSources, settings: ReportSettings =
     """The four run counters from the narrow profiling pass alone."""
     started = time.time()
     feed = feed_for(spec, src, settings, hot)
-    kept = union_all([_reportable(spec, p) for p in feed.parts])
-    prof = profile(history_sizes(kept), settings.page_size)
+    prof = profile(history_sizes(feed.keys.where(F.col("reportable"))), settings.page_size)
     entities = _reportable(spec, feed.entities)
     inactive = entities.join(prof.sizes.select(KEY), KEY, "left_anti").count()
     return SummaryCounts(
