@@ -12,7 +12,7 @@ from crmpages.functions.text import clean_description, strip_braces, strip_entit
 from crmpages.operators.joins import join_on_key
 from crmpages.operators.skew import find_hot_keys
 from crmpages.plans.feeds import authors, distinct_activities
-from crmpages.plans.sql_common import STATE_CASE, TYPE_CASE
+from crmpages.plans.sql_common import BRACE_SQL, ENTITY_SQL, STATE_CASE, TAG_SQL, TOKENS_SQL, TYPE_CASE, scrub_sql
 from crmpages.sources.readers import CrmSources
 
 # ---------------------------------------------------------------- text
@@ -51,15 +51,6 @@ def strip_html_entities(src: CrmSources) -> DataFrame:
     return _strip(src, strip_entities)
 
 
-TAG_SQL = "regexp_replace({x}, '<[^>]*>', '', 'g')"
-TOKENS_SQL = (
-    r"regexp_replace(regexp_replace(regexp_replace(regexp_replace({x}, 'v\\:\*', '', 'gi'), 'o\\:\*', '', 'gi'),"
-    r" 'w\\:\*', '', 'gi'), '\.shape', '', 'gi')"
-)
-BRACE_SQL = r"regexp_replace({x}, '\{{[^}}]*\}}', '', 'g')"
-ENTITY_SQL = "regexp_replace({x}, '&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);', '', 'g')"
-
-
 def _strip_sql(expr: str) -> str:
     return (
         "SELECT activity_id, " + expr.format(x="description") + " AS text "
@@ -72,7 +63,7 @@ STRIP_STYLE_TOKENS_SQL = _strip_sql(TOKENS_SQL)
 STRIP_BRACE_BLOCKS_SQL = _strip_sql(BRACE_SQL)
 STRIP_HTML_ENTITIES_SQL = _strip_sql(ENTITY_SQL)
 
-_SCRUB = ENTITY_SQL.format(x=BRACE_SQL.format(x=TOKENS_SQL.format(x=TAG_SQL.format(x="d"))))
+_SCRUB = scrub_sql("d")
 EMAIL_BODY_SCRUB_SQL = f"""
 WITH a AS (SELECT DISTINCT activity_id, type_code, trim(coalesce(description, ''), ' ') AS d FROM crm_activities)
 SELECT activity_id, CASE WHEN type_code = 4202 AND length(d) > 0 THEN {_SCRUB} ELSE d END AS text FROM a

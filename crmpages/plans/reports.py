@@ -419,3 +419,71 @@ def report_column_violations(src: CrmSources, settings: ReportSettings = DEFAULT
     return header_violations(report_header_rows(CONTACT_REPORT, src, settings), CONTACT_REPORT).unionByName(
         header_violations(report_header_rows(OPPORTUNITY_REPORT, src, settings), OPPORTUNITY_REPORT)
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def _report_sql(spec: ReportSpec, n_slots: int = 50) -> str:
+    """The wide report in SQL with conditional aggregates per slot."""
+    from crmpages.plans.sql_common import scrub_sql, with_feeds
+
+    feed, ent = ("cfeed", "contact_ent") if spec.kind == "contact" else ("ofeed", "opp_ent")
+    keep = "" if spec.kind == "contact" else " WHERE opp_state_code IS NOT NULL"
+    fields = [("Created On", "con"), ("Created By", "cb"), ("Type", "ty"), ("State", "st"), ("Subject", "su"),
+              ("Description", "de")]
+    pivots = ",\n".join(
+        f'max(CASE WHEN slot = {i} THEN {src} END) AS "{i} {name}"' for i in range(1, n_slots + 1) for name, src in fields
+    )
+    slot_cols = ", ".join(f'p."{i} {name}"' for i in range(1, n_slots + 1) for name, _ in fields)
+    nulls = ", ".join(
+        f'CAST(NULL AS {"TIMESTAMP" if name == "Created On" else "VARCHAR"}) AS "{i} {name}"'
+        for i in range(1, n_slots + 1) for name, _ in fields
+    )
+
+    def w(expr: str, col: str) -> str:
+        h = next(x for x in spec.header if x.name == col)
+        return f"substr({expr}, 1, {h.width})" if h.width else expr
+
+    if spec.kind == "contact":
+        active = [w("coalesce(e.owner_name, '')", "owner"), w("p.nm", "contact"), "p.k",
+                  w("coalesce(e.account_name, '')", "account"), w("coalesce(e.lead_source_name, '')", "lead_source"),
+                  "trim(coalesce(e.contact_desc, ''), ' ')"]
+        backfill = [w("coalesce(owner_name, '')", "owner"), w("full_name", "contact"), "k",
+                    w("coalesce(account_name, '')", "account"), w("lead_source_name", "lead_source"),
+                    "coalesce(contact_desc, '')"]
+    else:
+        rest = [("customer_name", "invoice_customer"), ("primary_contact_name", "primary_contact"),
+                ("partner_name", "opportunity_partner"), ("end_user_name", "opportunity_end_user"),
+                ("lead_source_name", "lead_source"), ("inside_sales_name", "inside_sales_support")]
+        active = [w("coalesce(e.owner_name, '')", "owner"), w("p.nm", "opportunity"), "p.k", w("e.status", "status")]
+        active += [w(f"coalesce(e.{c}, '')", n) for c, n in rest]
+        backfill = [w("coalesce(owner_name, '')", "owner"), w("name", "opportunity"), "k", w("status", "status")]
+        backfill += [w(f"coalesce({c}, '')", n) for c, n in rest]
+    names = spec.header_names
+    active_sel = ", ".join(f"{e} AS {n}" for e, n in zip(active, names))
+    backfill_sel = ", ".join(f"{e} AS {n}" for e, n in zip(backfill, names))
+    body = f"""
+, r AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY created_on DESC NULLS LAST, activity_id) AS rn
+        FROM {feed}{keep}),
+c AS (SELECT k, CAST((rn - 1) // 50 + 1 AS INTEGER) AS rng, CAST((rn - 1) % 50 + 1 AS INTEGER) AS slot,
+             date_trunc('minute', created_on) AS con,
+             regexp_replace(coalesce(author, ''), 'Service Account', 'System', 'gi') AS cb,
+             coalesce(type, '') AS ty, state AS st, substr(coalesce(subject, ''), 1, 200) AS su,
+             CASE WHEN type_code = 4202 AND length(d) > 0 THEN {scrub_sql("d")} ELSE d END AS de,
+             coalesce(substr(regarding_name, 1, 300), '') AS nm
+      FROM (SELECT *, trim(coalesce(description, ''), ' ') AS d FROM r)),
+p AS (SELECT k, rng, max(CASE WHEN slot = 1 THEN nm END) AS nm,
+{pivots}
+      FROM c GROUP BY k, rng)
+SELECT {active_sel}, p.rng AS range, {slot_cols}
+FROM p JOIN {ent} e ON e.k = p.k
+UNION ALL
+SELECT {backfill_sel}, CAST(NULL AS INTEGER) AS range, {nulls}
+FROM {ent} WHERE k NOT IN (SELECT k FROM {feed}){keep.replace("WHERE", "AND")}
+"""
+    return with_feeds(body)
+
+
+CONTACT_ACTIVITY_REPORT_SQL = _report_sql(CONTACT_REPORT)
+OPPORTUNITY_ACTIVITY_REPORT_SQL = _report_sql(OPPORTUNITY_REPORT)

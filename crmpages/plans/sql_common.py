@@ -89,6 +89,19 @@ OPPORTUNITY_FEED_SELECT = """
 """
 
 
+# The e-mail scrub steps as SQL templates over {x}.
+TAG_SQL = "regexp_replace({x}, '<[^>]*>', '', 'g')"
+TOKENS_SQL = (
+    r"regexp_replace(regexp_replace(regexp_replace(regexp_replace({x}, 'v\\:\*', '', 'gi'), 'o\\:\*', '', 'gi'),"
+    r" 'w\\:\*', '', 'gi'), '\.shape', '', 'gi')"
+)
+BRACE_SQL = r"regexp_replace({x}, '\{{[^}}]*\}}', '', 'g')"
+ENTITY_SQL = "regexp_replace({x}, '&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);', '', 'g')"
+def scrub_sql(x: str) -> str:
+    """The four e-mail scrub steps in report order, applied to the SQL expression ``x``."""
+    return ENTITY_SQL.format(x=BRACE_SQL.format(x=TOKENS_SQL.format(x=TAG_SQL.format(x=x))))
+
+
 def with_feeds(body: str) -> str:
     """A statement over the feed CTEs."""
     return f"WITH {FEED_CTES}\n{body}"
