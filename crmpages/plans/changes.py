@@ -165,20 +165,17 @@ FROM c JOIN v USING (activity_id) WHERE c.version_number < v.current_version
 def report_change_pages(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Contact report pages the pending changes would add, remove or alter.
 
-    Both reports are built with the same slot count, so rows compare column
-    by column; rows are matched on (contact_id, range) with range 0 standing
-    for the backfill row, and compared as one struct, NULLs equal.
+    Both reports are built with the full page of slots, so rows compare
+    column by column; rows are matched on (contact_id, range) with range 0
+    standing for the backfill row, and compared as one struct, NULLs equal.
     """
     from crmpages.plans.reports import CONTACT_REPORT, build_report
 
     new_src = src.with_table("crm_activities", merged_activities(src))
-    old_b = build_report(CONTACT_REPORT, src, settings)
-    new_b = build_report(CONTACT_REPORT, new_src, settings)
-    n = max(old_b.profile.n_slots, new_b.profile.n_slots)
-    if n != old_b.profile.n_slots:
-        old_b = build_report(CONTACT_REPORT, src, settings, n_slots=n)
-    if n != new_b.profile.n_slots:
-        new_b = build_report(CONTACT_REPORT, new_src, settings, n_slots=n)
+    # Both sides get every slot a page can hold; slots past either history
+    # are NULL on both and compare equal.
+    old_b = build_report(CONTACT_REPORT, src, settings, n_slots=settings.page_size)
+    new_b = build_report(CONTACT_REPORT, new_src, settings, n_slots=settings.page_size)
 
     def keyed(df: DataFrame, tag: str) -> DataFrame:
         rest = [c for c in df.columns if c not in ("contact_id", "range")]

@@ -238,11 +238,16 @@ def build_report(
 ) -> ReportBuild:
     started = time.time()
     feed = feed_for(spec, src, settings, hot)
-    prof = profile(history_sizes(feed.keys), settings.page_size)
-    n = prof.n_slots if n_slots is None else n_slots
+    sizes = history_sizes(feed.keys)
+    if n_slots is None:
+        prof = profile(sizes, settings.page_size)
+        report_prof = prof if spec.kind == "contact" else profile(
+            history_sizes(feed.keys.where(F.col("reportable"))), settings.page_size)
+    else:
+        # A fixed slot count needs no profiling action; counters stay unknown.
+        prof = report_prof = Profile(sizes, None, -1, -1, n_slots)
+    n = prof.n_slots
     kept = [_reportable(spec, p) for p in feed.parts]
-    report_prof = prof if spec.kind == "contact" else profile(
-        history_sizes(feed.keys.where(F.col("reportable"))), settings.page_size)
 
     cleaned = [_clean_slots(p, settings) for p in kept]
     ranked = rank_feed_parts(feed, cleaned, "_ts", settings)
