@@ -21,3 +21,9 @@ def require_present(df: DataFrame, col: str) -> DataFrame:
 def exclude_prefixes(df: DataFrame, col: str, prefixes: tuple[str, ...], ignore_case: bool = True) -> DataFrame:
     """Drop rows whose text starts with any prefix; NULL text is dropped too."""
     return df.where(F.col(col).isNotNull() & ~starts_with_any(col, prefixes, ignore_case))
+
+
+def select_page(df: DataFrame, key: str, value: str, page: int | None) -> DataFrame:
+    """One report row, addressed by entity id and page (NULL for backfill)."""
+    page_cond = F.col("range").isNull() if page is None else (F.col("range") == F.lit(page))
+    return df.where((F.col(key) == F.lit(value)) & page_cond)

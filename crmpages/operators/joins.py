@@ -47,3 +47,10 @@ def without_match(entities: DataFrame, used: DataFrame, key: str) -> DataFrame:
     Both key columns are non-NULL by construction, so this equals ``NOT IN``.
     """
     return entities.join(used.select(key).distinct(), key, "left_anti")
+
+
+def when_any(df: DataFrame, other: DataFrame) -> DataFrame:
+    """``df`` when ``other`` has at least one row, else no rows: the effect of
+    joining with a table under a distinct count.  Tested with one bounded
+    probe (``limit(1)``) instead of a product of the two tables."""
+    return df if other.limit(1).count() > 0 else df.limit(0)

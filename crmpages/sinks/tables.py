@@ -35,7 +35,7 @@ def write_version(df: DataFrame, root: str, table: str, run_id: str, partition_b
     path = table_folder(root, table, run_id)
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

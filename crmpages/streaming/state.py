@@ -60,7 +60,7 @@ class BucketedTable:
         """Write rows (any buckets) as a new version of their buckets and commit."""
         run_id = f"{time.time_ns():020d}-{tag}-{uuid.uuid4().hex[:6]}"
         with_bucket = df.withColumn("bucket", bucket_of(self.key, self.buckets))
-        with_bucket.write.mode("overwrite").partitionBy("bucket").parquet(self._run_path(run_id))
+        with_bucket.write.mode("errorifexists").partitionBy("bucket").parquet(self._run_path(run_id))
         written = self.spark.read.parquet(self._run_path(run_id)).select("bucket").distinct().collect()
         touched = sorted(r["bucket"] for r in written)
         if touched:
