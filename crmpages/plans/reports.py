@@ -492,3 +492,44 @@ FROM {ent} WHERE k NOT IN (SELECT k FROM {feed}){keep.replace("WHERE", "AND")}
 
 CONTACT_ACTIVITY_REPORT_SQL = _report_sql(CONTACT_REPORT)
 OPPORTUNITY_ACTIVITY_REPORT_SQL = _report_sql(OPPORTUNITY_REPORT)
+
+
+def _violations_sql() -> str:
+    """Header checks of both reports in SQL: page headers from each page's
+    first activity plus backfill rows, NULL-status opportunities included."""
+    from crmpages.plans.sql_common import with_feeds
+
+    def headers(spec: ReportSpec) -> tuple[list[str], list[str]]:
+        if spec.kind == "contact":
+            return (["coalesce(e.owner_name, '')", "f.nm", "f.k", "coalesce(e.account_name, '')",
+                     "coalesce(e.lead_source_name, '')", "trim(coalesce(e.contact_desc, ''), ' ')"],
+                    ["coalesce(owner_name, '')", "full_name", "k", "coalesce(account_name, '')", "lead_source_name",
+                     "coalesce(contact_desc, '')"])
+        rest = ["customer_name", "primary_contact_name", "partner_name", "end_user_name", "lead_source_name",
+                "inside_sales_name"]
+        return (["coalesce(e.owner_name, '')", "f.nm", "f.k", "e.status"] + [f"coalesce(e.{c}, '')" for c in rest],
+                ["coalesce(owner_name, '')", "name", "k", "status"] + [f"coalesce({c}, '')" for c in rest])
+
+    parts, checks = [], []
+    for spec in (CONTACT_REPORT, OPPORTUNITY_REPORT):
+        feed, ent, tag = ("cfeed", "contact_ent", "c") if spec.kind == "contact" else ("ofeed", "opp_ent", "o")
+        act, back = headers(spec)
+        cols = ", ".join(f"{e} AS {h}" for e, h in zip(act, spec.header_names))
+        bcols = ", ".join(f"{e} AS {h}" for e, h in zip(back, spec.header_names))
+        parts.append(f"""
+, {tag}_first AS (SELECT k, nm FROM (
+      SELECT k, coalesce(substr(regarding_name, 1, 300), '') AS nm,
+             row_number() OVER (PARTITION BY k ORDER BY created_on DESC NULLS LAST, activity_id) AS rn FROM {feed})
+    WHERE (rn - 1) % 50 = 0),
+{tag}_rows AS (SELECT {cols} FROM {tag}_first f JOIN {ent} e ON e.k = f.k
+    UNION ALL SELECT {bcols} FROM {ent} WHERE k NOT IN (SELECT k FROM {feed}))""")
+        for h in spec.header:
+            nulls = f"count(*) FILTER (WHERE {h.name} IS NULL)" if h.required else "count(*) FILTER (WHERE false)"
+            over = (f"count(*) FILTER (WHERE length(rtrim({h.name}, ' ')) > {h.width})" if h.width
+                    else "count(*) FILTER (WHERE false)")
+            checks.append(f"SELECT '{spec.kind}' AS report, '{h.name}' AS column_name, CAST({nulls} AS BIGINT) AS nulls, "
+                          f"CAST({over} AS BIGINT) AS over_width FROM {tag}_rows")
+    return with_feeds("".join(parts) + "\n" + "\nUNION ALL ".join(checks))
+
+
+REPORT_COLUMN_VIOLATIONS_SQL = _violations_sql()

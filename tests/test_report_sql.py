@@ -13,3 +13,10 @@ from tests.helpers import assert_same_rows, duck
 def test_report_matches_sql(spark, folder, fn, sql, request):
     base = request.getfixturevalue(folder)
     assert_same_rows(fn(CrmSources(spark, base)), duck(base), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_violations_match_sql(spark, folder, request):
+    base = request.getfixturevalue(folder)
+    assert_same_rows(reports.report_column_violations(CrmSources(spark, base)), duck(base),
+                     reports.REPORT_COLUMN_VIOLATIONS_SQL)
