@@ -69,11 +69,15 @@ def hot_regarding_keys(src: CrmSources, settings: ReportSettings = DEFAULT_SETTI
     """Entities regarded by more than ``hot_key_rows`` raw activity rows.
 
     Counting the raw table over-counts (copies, filtered rows), so every key
-    that is hot in a feed is found; it costs one narrow pre-aggregated scan.
+    that is hot in a feed is found; it costs one narrow pre-aggregated scan,
+    done once per set of sources.
     """
-    return find_hot_keys(
-        src.activities.select(id_key("regarding_id").alias("k")), "k", settings.hot_key_rows, settings.max_hot_keys
-    )
+    memo_key = ("hot_regarding_keys", settings.hot_key_rows, settings.max_hot_keys)
+    if memo_key not in src.memo:
+        src.memo[memo_key] = find_hot_keys(
+            src.activities.select(id_key("regarding_id").alias("k")), "k", settings.hot_key_rows, settings.max_hot_keys
+        )
+    return src.memo[memo_key]
 
 
 def contact_entities(src: CrmSources) -> DataFrame:

@@ -54,6 +54,7 @@ class CrmSources:
     base: str | None = None
     verify: bool = False
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    memo: dict = field(default_factory=dict, repr=False, compare=False)
 
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
