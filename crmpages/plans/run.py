@@ -31,7 +31,7 @@ QUARANTINE_TABLE = "opportunity_report_quarantine"
 
 
 class ReportValidationError(ValueError):
-    """A report would violate its column contract; nothing was committed."""
+    """A report would break its column rules; nothing was committed."""
 
 
 def _validate(written: dict[str, DataFrame]) -> None:

@@ -1,4 +1,4 @@
-"""Shared SQL building blocks for the reference queries that check the jobs.
+"""Shared SQL building blocks of the SQL restatements that check the jobs.
 
 The text is plain SQL over the CRM tables registered under their own names
 (it runs as written in DuckDB).  It restates each job's rules with joins and
