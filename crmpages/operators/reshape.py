@@ -43,35 +43,54 @@ class PageSpec:
     carry_first: tuple[str, ...] = ()
 
 
-def paged_pivot(ranked: DataFrame, spec: PageSpec) -> DataFrame:
-    """One row per (key, range) with slots 1..n_slots.
-
-    ``ranked`` has ``range``, ``slot`` and the six slot source columns;
-    ``carry_first`` columns are taken from the page's slot-1 activity.
-    """
+def page_groups(ranked: DataFrame, spec: PageSpec) -> DataFrame:
+    """One row per (key, range) holding the page's activities as one array
+    ``_slots`` sorted by slot, plus the ``carry_first`` columns of its slot-1
+    activity.  Keeping the slots packed keeps later joins and unions narrow;
+    ``expand_slots`` lays them out as columns in the final projection."""
     payload = F.struct(
         F.col("slot").alias("slot"),
         *[F.col(c).alias(c) for c in SLOT_SOURCE],
         *[F.col(c).alias(c) for c in spec.carry_first],
     )
     pages = ranked.groupBy(spec.key, "range").agg(F.sort_array(F.collect_list(payload)).alias("_slots"))
-    cols = [F.col(spec.key), F.col("range")]
-    cols += [F.get(F.col("_slots"), 0)[c].alias(c) for c in spec.carry_first]
-    for i in range(1, spec.n_slots + 1):
-        entry = F.get(F.col("_slots"), i - 1)
-        for (field, _), src in zip(SLOT_FIELDS, SLOT_SOURCE):
-            cols.append(entry[src].alias(slot_column(i, field)))
-    return pages.select(*cols)
-
-
-def empty_slots(n_slots: int) -> list:
-    """Typed NULL slot columns, for rows without activities."""
-    out = []
-    for i in range(1, n_slots + 1):
-        for field, kind in SLOT_FIELDS:
-            dtype = TimestampNTZType() if kind == "timestamp" else StringType()
-            out.append(F.lit(None).cast(dtype).alias(slot_column(i, field)))
-    return out
+    return pages.select(
+        F.col(spec.key), F.col("range"), *[F.get(F.col("_slots"), 0)[c].alias(c) for c in spec.carry_first],
+        F.col("_slots"),
+    )
+
+
+def expand_slots(n_slots: int, slots: str = "_slots") -> list[str]:
+    """SQL expressions for the slot columns ``"{i} {Field}"``, i = 1..n_slots,
+    from a packed slot array; positions past the end of the array (or a NULL
+    array) are NULL.  They are strings for ``selectExpr``, so the 6N columns
+    cross to the JVM in one call."""
+    return [
+        f"get({slots}, {i - 1}).{src} AS `{slot_column(i, field)}`"
+        for i in range(1, n_slots + 1)
+        for (field, _), src in zip(SLOT_FIELDS, SLOT_SOURCE)
+    ]
+
+
+def paged_pivot(ranked: DataFrame, spec: PageSpec) -> DataFrame:
+    """One row per (key, range) with slots 1..n_slots as columns.
+
+    ``ranked`` has ``range``, ``slot`` and the six slot source columns;
+    ``carry_first`` columns are taken from the page's slot-1 activity.
+    """
+    pages = page_groups(ranked, spec)
+    return pages.selectExpr(f"`{spec.key}`", "range", *[f"`{c}`" for c in spec.carry_first],
+                            *expand_slots(spec.n_slots))
+
+
+def unpack_pages(pages: DataFrame, key: str, page_size: int) -> DataFrame:
+    """One row per filled slot of packed pages (rows with NULL slots give nothing)."""
+    exploded = pages.where(F.col("range").isNotNull()).select(key, "range", F.explode("_slots").alias("_s"))
+    return exploded.select(
+        F.col(key), F.col("range"), F.col("_s.slot").alias("slot"),
+        ((F.col("range") - 1) * page_size + F.col("_s.slot")).cast("int").alias("rank"),
+        *[F.col(f"_s.{src}").alias(src) for src in SLOT_SOURCE],
+    )
 
 
 def unpivot_pages(report: DataFrame, key: str, n_slots: int, page_size: int) -> DataFrame:

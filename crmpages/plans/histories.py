@@ -13,7 +13,7 @@ from crmpages.config import DEFAULT_SETTINGS, ReportSettings
 from crmpages.functions.columns import epoch_micros, text_length, whole_days_between
 from crmpages.operators.joins import without_match
 from crmpages.operators.ordering import assign_slots
-from crmpages.operators.reshape import SLOT_FIELDS, unpivot_pages
+from crmpages.operators.reshape import SLOT_FIELDS, unpack_pages
 from crmpages.operators.skew import union_all
 from crmpages.plans.feeds import KEY, contact_feed_internal, opportunity_feed_internal
 from crmpages.plans.reports import CONTACT_REPORT, build_report, rank_feed_parts
@@ -304,7 +304,7 @@ FROM r WHERE rn = 1
 def contact_report_unpivot(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The wide contact report turned back into one row per filled slot."""
     build = build_report(CONTACT_REPORT, src, settings)
-    return unpivot_pages(build.report, "contact_id", build.profile.n_slots, settings.page_size)
+    return unpack_pages(build.compact, "contact_id", settings.page_size)
 
 
 CONTACT_REPORT_UNPIVOT_SQL = with_feeds(

@@ -31,7 +31,7 @@ from crmpages.functions.columns import alias_names, blank_if_null, clip, decode_
 from crmpages.functions.text import clean_description
 from crmpages.operators.joins import join_on_key
 from crmpages.operators.ordering import assign_slots, hot_partitions, newest_first, running_sum_hot, running_sum_plain
-from crmpages.operators.reshape import PageSpec, empty_slots, paged_pivot, slot_columns
+from crmpages.operators.reshape import PageSpec, expand_slots, page_groups
 from crmpages.operators.skew import union_all
 from crmpages.plans.feeds import KEY, Feed, contact_feed_internal, opportunity_feed_internal
 from crmpages.sources.readers import CrmSources
@@ -143,15 +143,6 @@ def backfill_header(spec: ReportSpec, settings: ReportSettings) -> list[Column]:
     ]
 
 
-def clip_header(df: DataFrame, spec: ReportSpec) -> DataFrame:
-    """Clip every header value to its column width."""
-    cols = []
-    for c in df.columns:
-        h = next((h for h in spec.header if h.name == c), None)
-        cols.append(clip(c, h.width).alias(c) if h is not None and h.width else F.col(c))
-    return df.select(*cols)
-
-
 # ---------------------------------------------------------------- profile
 
 
@@ -189,9 +180,12 @@ def _reportable(spec: ReportSpec, df: DataFrame) -> DataFrame:
 
 @dataclass
 class ReportBuild:
+    """A built report: ``report`` is the wide, clipped form; ``compact`` holds
+    the unclipped headers, ``range`` and the packed slot array ``_slots``."""
+
     spec: ReportSpec
     report: DataFrame
-    unclipped: DataFrame
+    compact: DataFrame
     backfill: DataFrame
     quarantine: DataFrame | None
     feed: Feed
@@ -252,11 +246,10 @@ def build_report(
     cleaned = [_clean_slots(p, settings) for p in kept]
     ranked = rank_feed_parts(feed, cleaned, "_ts", settings)
     page_spec = PageSpec(KEY, settings.page_size, n, carry_first=("_page_name",))
-    paged_parts = []
-    for p in ranked:
-        p = assign_slots(p, "rank", settings.page_size).withColumn("created_on", to_minute("_ts"))
-        paged_parts.append(paged_pivot(p, page_spec))
-    pages = union_all(paged_parts)
+    pages = union_all([
+        page_groups(assign_slots(p, "rank", settings.page_size).withColumn("created_on", to_minute("_ts")), page_spec)
+        for p in ranked
+    ])
 
     entities = _reportable(spec, feed.entities)
     headers = entities.select(F.col(KEY), *active_header(spec, settings))
@@ -269,31 +262,29 @@ def build_report(
             for h in spec.header
         ],
         F.col("range"),
-        *slot_columns(n),
+        F.col("_slots"),
     )
 
     used_keys = prof.sizes.select(KEY)
     backfill_entities = entities.join(used_keys, KEY, "left_anti")
     backfill = backfill_entities.select(
-        *backfill_header(spec, settings), F.lit(None).cast("int").alias("range"), *empty_slots(n)
+        *backfill_header(spec, settings),
+        F.lit(None).cast("int").alias("range"),
+        F.lit(None).cast(pages.schema["_slots"].dataType).alias("_slots"),
+    )
+    compact = active.unionByName(backfill)
+    # One wide projection at the very end: clip the headers, lay out the slots.
+    report = compact.selectExpr(
+        *[f"substring({h.name}, 1, {h.width}) AS {h.name}" if h.width else h.name for h in spec.header],
+        "range",
+        *expand_slots(n),
     )
-    unclipped = active.unionByName(backfill)
     quarantine = None
     if spec.kind == "opportunity":
         quarantine = feed.entities.where(F.col("opp_state_code").isNull()).select(
             F.col(KEY).alias("opportunity_id"), F.col("name").alias("opportunity"), F.lit("NULL status").alias("reason")
         )
-    return ReportBuild(
-        spec,
-        clip_header(unclipped, spec),
-        unclipped,
-        backfill,
-        quarantine,
-        feed,
-        prof,
-        report_prof,
-        started,
-    )
+    return ReportBuild(spec, report, compact, backfill, quarantine, feed, prof, report_prof, started)
 
 
 def contact_activity_report(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
