@@ -96,7 +96,7 @@ def author_owner_edges(src: CrmSources, settings: ReportSettings = DEFAULT_SETTI
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 1000,
-             chunk: int = 5) -> DataFrame:
+             chunk: int = 8) -> DataFrame:
     """PageRank of a weighted directed graph given as (src, dst, w).
 
     With the mass of dangling nodes spread evenly (like the teleport), the
@@ -119,7 +119,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     # join and one aggregation per iteration yield the whole next vector.
     loops = nodes.select(F.col("name").alias("src"), F.col("name").alias("dst"), F.lit(0.0).alias("p"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-    norm = norm.unionByName(loops).checkpoint()
+    norm = norm.unionByName(loops).checkpoint().cache()
     x = nodes.select("name", F.lit(1.0 / n).alias("x"))
     for _ in range(0, max_iter, chunk):
         cur = x
@@ -134,6 +134,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
         if delta < tol:
             break
     total = x.agg(F.sum("x")).first()[0]
+    norm.unpersist()
     return x.select("name", (F.col("x") / F.lit(total)).alias("rank"))
 
 
