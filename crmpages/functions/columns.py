@@ -107,3 +107,9 @@ def whole_days_between(start: Column | str, end: Column | str) -> Column:
     """Whole days from ``start`` to ``end``, rounded down (may be negative)."""
     micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
     return F.floor(micros / F.lit(86_400_000_000)).cast("int")
+
+
+def wall_time(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive ``datetime``, built from its text
+    so that neither the process nor the session time zone shifts it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crmpages.config import ACTIVITY_TYPE_LABELS, DEFAULT_SETTINGS, ReportSettings
 from crmpages.functions.columns import (
+    wall_time,
     blank_if_null,
     decode_or_code,
     epoch_micros,
@@ -125,8 +126,8 @@ def stale_open_opportunities(src: CrmSources, settings: ReportSettings = DEFAULT
     """Open opportunities with no qualifying activity in the last ``idle_days``."""
     opps = _eligible_opps(src).where(F.col("opp_state_code") == 0)
     j = opps.join(_opp_activity_counts(src, settings), KEY, "left")
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
-    cutoff = F.lit(as_of - dt.timedelta(days=idle_days)).cast("timestamp_ntz")
+    as_of_col = wall_time(as_of)
+    cutoff = wall_time(as_of - dt.timedelta(days=idle_days))
     return j.where(F.col("last_on").isNull() | (F.col("last_on") < cutoff)).select(
         F.col(KEY).alias("opportunity_id"),
         "name",

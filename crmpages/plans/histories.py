@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmpages.config import DEFAULT_SETTINGS, ReportSettings
-from crmpages.functions.columns import epoch_micros, text_length, whole_days_between
+from crmpages.functions.columns import epoch_micros, text_length, whole_days_between, wall_time
 from crmpages.operators.joins import without_match
 from crmpages.operators.ordering import assign_slots
 from crmpages.operators.reshape import SLOT_FIELDS, unpack_pages
@@ -272,7 +272,7 @@ def _last(feed_df: DataFrame, kind: str, as_of: dt.datetime) -> DataFrame:
         F.col("last.created_on").alias("last_created_on"),
         F.col("last.type").alias("last_type"),
         F.col("last.author").alias("last_created_by"),
-        whole_days_between(F.col("last.created_on"), F.lit(as_of).cast("timestamp_ntz")).alias("days_idle"),
+        whole_days_between(F.col("last.created_on"), wall_time(as_of)).alias("days_idle"),
     )
 
 
