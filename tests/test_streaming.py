@@ -53,3 +53,24 @@ def test_latest_activity_stream(spark, sf001):
     stream = sj.stream_table(spark, sf001, "crm_activities")
     out = sj.latest_activity_stream(spark, stream, tempfile.mkdtemp(), tempfile.mkdtemp(), buckets=4)
     assert_same_rows(out, duck(sf001), sj.ENTITY_LATEST_ACTIVITY_STREAM_SQL)
+
+
+def _split_activities(spark, src, parts):
+    folder = tempfile.mkdtemp(prefix="acts-")
+    (src.activities.withColumn("_r", F.rand(13)).orderBy("_r").drop("_r")
+     .repartition(parts).write.mode("errorifexists").parquet(f"{folder}/crm_activities.parquet"))
+    return folder
+
+
+def test_streams_do_not_depend_on_batch_split(spark, sf001):
+    src = CrmSources(spark, sf001)
+    folder = _split_activities(spark, src, 5)
+    daily = sj.daily_counts_stream(
+        spark, sj.stream_table(spark, folder, "crm_activities", max_files_per_trigger=1, as_folder=True),
+        tempfile.mkdtemp(), tempfile.mkdtemp())
+    assert_same_rows(daily.select("activity_date", "type_code", "activities"), duck(sf001),
+                     sj.ACTIVITY_STREAM_DAILY_COUNTS_SQL)
+    latest = sj.latest_activity_stream(
+        spark, sj.stream_table(spark, folder, "crm_activities", max_files_per_trigger=2, as_folder=True),
+        tempfile.mkdtemp(), tempfile.mkdtemp(), buckets=4)
+    assert_same_rows(latest, duck(sf001), sj.ENTITY_LATEST_ACTIVITY_STREAM_SQL)
