@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampNTZType
 
 # Slot fields in report order, with their column types.
 SLOT_FIELDS: tuple[tuple[str, str], ...] = (

@@ -37,7 +37,6 @@ from crmpages.operators.ordering import (
 from crmpages.operators.skew import union_all
 from crmpages.plans.feeds import (
     KEY,
-    contact_entities,
     contact_feed_internal,
     opportunity_entities,
     opportunity_feed_internal,

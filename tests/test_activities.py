@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from crmpages.functions.text import scrub_email_body, strip_braces, strip_entities, strip_tags, strip_tokens
 from crmpages.plans import activities as a
