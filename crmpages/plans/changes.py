@@ -196,3 +196,30 @@ def report_change_pages(src: CrmSources, settings: ReportSettings = DEFAULT_SETT
         "contact_id", F.coalesce("range_old", "range_new").alias("range"), change.alias("change")
     ).where(F.col("change").isNotNull())
 
+
+
+def _change_pages_sql() -> str:
+    """Both contact reports in SQL - the second over the merged activities -
+    matched on (contact_id, range) and compared column by column, NULLs equal."""
+    from crmpages.operators.reshape import slot_columns
+    from crmpages.plans.reports import CONTACT_ACTIVITY_REPORT_SQL, CONTACT_REPORT
+
+    source = "act AS (SELECT DISTINCT * FROM crm_activities)"
+    assert source in CONTACT_ACTIVITY_REPORT_SQL
+    merged = CONTACT_ACTIVITY_REPORT_SQL.replace(
+        source, f"act AS (SELECT DISTINCT * FROM ({ACTIVITY_CHANGE_MERGE_SQL}) m)"
+    )
+    cols = [h for h in CONTACT_REPORT.header_names if h != "contact_id"] + slot_columns(50)
+    same = " AND ".join(f'o."{c}" IS NOT DISTINCT FROM n."{c}"' for c in cols)
+    return f"""
+WITH o AS (SELECT * FROM ({CONTACT_ACTIVITY_REPORT_SQL}) x),
+n AS (SELECT * FROM ({merged}) y)
+SELECT coalesce(o.contact_id, n.contact_id) AS contact_id, coalesce(o.range, n.range) AS range,
+       CASE WHEN o.contact_id IS NULL THEN 'added' WHEN n.contact_id IS NULL THEN 'removed' ELSE 'changed' END
+         AS change
+FROM o FULL OUTER JOIN n ON o.contact_id = n.contact_id AND coalesce(o.range, 0) = coalesce(n.range, 0)
+WHERE o.contact_id IS NULL OR n.contact_id IS NULL OR NOT ({same})
+"""
+
+
+REPORT_CHANGE_PAGES_SQL = _change_pages_sql()

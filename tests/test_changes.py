@@ -69,3 +69,9 @@ def test_report_change_pages_brute_force(spark, sf001):
             want[k] = "changed"
     assert got == want
     assert want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_report_change_pages_matches_sql(spark, folder, request):
+    base = request.getfixturevalue(folder)
+    assert_same_rows(c.report_change_pages(CrmSources(spark, base)), duck(base), c.REPORT_CHANGE_PAGES_SQL)
