@@ -141,3 +141,33 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
 def author_owner_pagerank(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Owners ranked by influence in the graph of who works on whose records."""
     return pagerank(author_owner_edges(src, settings))
+
+
+# Reference SQL: components by recursive reachability (quadratic in component
+# size, so meant for small checks, not for production).
+CONTACT_ACCOUNT_COMPONENTS_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT DISTINCT upper(contact_id) AS node_id, 'contact' AS node_kind FROM crm_contacts
+  UNION ALL SELECT DISTINCT upper(account_id), 'account' FROM crm_accounts
+),
+raw AS (
+  SELECT upper(contact_id) AS a, upper(account_id) AS b FROM crm_contacts WHERE account_id IS NOT NULL
+  UNION ALL SELECT upper(primary_contact_id), upper(partner_id) FROM crm_opportunity_ext
+    WHERE primary_contact_id IS NOT NULL AND partner_id IS NOT NULL
+  UNION ALL SELECT upper(primary_contact_id), upper(end_user_id) FROM crm_opportunity_ext
+    WHERE primary_contact_id IS NOT NULL AND end_user_id IS NOT NULL
+  UNION ALL SELECT upper(partner_id), upper(end_user_id) FROM crm_opportunity_ext
+    WHERE partner_id IS NOT NULL AND end_user_id IS NOT NULL
+),
+edges AS (
+  SELECT a, b FROM raw WHERE a IN (SELECT node_id FROM nodes) AND b IN (SELECT node_id FROM nodes) AND a <> b
+  UNION SELECT b, a FROM raw WHERE a IN (SELECT node_id FROM nodes) AND b IN (SELECT node_id FROM nodes) AND a <> b
+),
+reach(a, b) AS (
+  SELECT node_id, node_id FROM nodes
+  UNION SELECT r.a, e.b FROM reach r JOIN edges e ON e.a = r.b
+),
+comp AS (SELECT a AS node_id, min(b) AS component_id FROM reach GROUP BY a)
+SELECT n.node_id, n.node_kind, c.component_id, count(*) OVER (PARTITION BY c.component_id) AS component_size
+FROM nodes n JOIN comp c USING (node_id)
+"""

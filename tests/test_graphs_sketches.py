@@ -83,3 +83,10 @@ def test_entities_per_author_within_5pct(spark, sf01):
     errs = sorted(abs(got[a] - exact[a]) / exact[a] for a in exact)
     assert errs[-1] <= 0.10
     assert errs[int(0.95 * (len(errs) - 1))] <= 0.05
+
+
+def test_components_match_sql(spark, sf001):
+    from tests.helpers import assert_same_rows, duck
+
+    assert_same_rows(graphs.contact_account_components(CrmSources(spark, sf001)), duck(sf001),
+                     graphs.CONTACT_ACCOUNT_COMPONENTS_SQL)
