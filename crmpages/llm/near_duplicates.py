@@ -5,9 +5,10 @@ hashes.  Three minima at a time form one coordinate, and every document is
 posted under each of its coordinate-value pairs.  Only documents under the same
 pair are compared: their agreeing minima are counted, and pairs with too few are
 dropped.  A pair that meets under several coordinates is counted only under the
-first, and within a posting list, documents already joined by all but equal
+first, and within a posting list, documents already joined by much the same
 signatures are skipped.  What remains is confirmed on the full sets, and the
-confirmed links form the groups.
+confirmed links form the groups.  Where such a signature deceived, the lists
+concerned are compared again, skipping confirmed groups only.
 
 Documents with equal sets are represented by one of them.  Posting lists of any
 length are compared whole, in blocks, so no candidate is left out.  A link at
@@ -43,9 +44,11 @@ MINIMA_EACH = 3
 SIGNATURE = 128
 # Standard deviations that the agreement of a pair at the threshold may fall short.
 SLACK = 4.0
-# Signatures that agree this much are taken for a link when others are skipped.
-ALL_BUT_EQUAL = 123
+# Minima that agree in pairs taken for links, at first, when others are skipped.
+MUCH_THE_SAME = 112
 BLOCK = 4_096
+# Rows that one task compares at a time, made up of whole posting lists or blocks.
+TASK_ROWS = 20_000
 # Ids of documents to confirm are sent to all executors only up to this many.
 MAX_SENT_IDS = 1_000_000
 
@@ -113,53 +116,71 @@ def summaries(docs: DataFrame, words_each: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, size long, identity binary, values array<long>, brief binary")
 
 
-def pairs_in_list(part: pd.DataFrame, similarity: float) -> pd.DataFrame:
-    """Candidate pairs of one posting list, or of two blocks of a long one."""
-    part = part.sort_values("doc_id", ignore_index=True)
-    ids, sizes, blocks = (part[c].to_numpy() for c in ("doc_id", "size", "block"))
-    two_blocks, coordinate = blocks.min() != blocks.max(), int(part["coordinate"].iloc[0])
-    briefs = np.frombuffer(b"".join(part["brief"]), dtype=np.uint8).reshape(len(part), 4 * COORDINATES + SIGNATURE)
+def pairs_in_list(part: dict[str, np.ndarray], similarity: float, sure: int) -> list[tuple[int, int, bool]]:
+    """Candidate pairs of one posting list, or of two blocks of a long one, and whether they are taken for links."""
+    ids, sizes, blocks, joined = (part[c] for c in ("doc_id", "size", "block", "root"))
+    two_blocks, coordinate, joined = blocks.min() != blocks.max(), part["coordinate"][0], joined.copy()
+    briefs = np.frombuffer(b"".join(part["brief"]), dtype=np.uint8).reshape(len(ids), 4 * COORDINATES + SIGNATURE)
     values = briefs[:, : 4 * coordinate].copy().view("<u4")
     briefs = briefs[:, 4 * COORDINATES :]
     least = SIGNATURE * similarity - SLACK * np.sqrt(SIGNATURE * similarity * (1 - similarity))
-    joined = np.arange(len(part))
     found = []
-    for i in range(len(part) - 1):
-        rest = np.arange(i + 1, len(part))
-        fits = np.minimum(sizes[i], sizes[rest]) >= similarity * np.maximum(sizes[i], sizes[rest]) - 1e-9
-        fits &= joined[rest] != joined[i]
+    for i in range(len(ids) - 1):
+        fits = np.minimum(sizes[i], sizes[i + 1 :]) >= similarity * np.maximum(sizes[i], sizes[i + 1 :]) - 1e-9
+        fits &= joined[i + 1 :] != joined[i]
         if two_blocks:
-            fits &= blocks[rest] != blocks[i]
-        rest = rest[fits]
+            fits &= blocks[i + 1 :] != blocks[i]
+        rest = np.flatnonzero(fits) + i + 1
         agreeing = (briefs[rest] == briefs[i]).sum(axis=1)
         rest, agreeing = rest[agreeing >= least], agreeing[agreeing >= least]
-        # Whether the two also meet under an earlier coordinate.
-        earlier = (values[rest] == values[i]).any(axis=1)
-        for j, n, met in zip(rest, agreeing, earlier, strict=True):
+        # The surest first, so that they spare the others.
+        for k in np.argsort(-agreeing, kind="stable"):
+            j, link = rest[k], bool(agreeing[k] >= sure)
             if joined[j] != joined[i]:
-                if not met:
-                    found.append((ids[i], ids[j]))
-                if n >= ALL_BUT_EQUAL:
+                # Pairs that also meet under an earlier coordinate were found there.
+                if not (values[j] == values[i]).any():
+                    found.append((ids[i], ids[j], link))
+                if link:
                     joined[joined == joined[j]] = joined[i]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    return found
 
 
-def candidates(documents: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of documents whose signatures agree often enough."""
-    posted = documents.select("doc_id", "size", "brief", F.posexplode("values").alias("coordinate", "value"))
+def pairs_in_lists(part: pd.DataFrame, similarity: float, sure: int) -> pd.DataFrame:
+    part = part.sort_values(["value", "low", "high", "doc_id"], ignore_index=True)
+    columns = {c: part[c].to_numpy() for c in part.columns}
+    new = np.any([np.diff(columns[c]) != 0 for c in ("value", "low", "high")], axis=0)
+    edges = [0, *(np.flatnonzero(new) + 1), len(part)]
+    found = []
+    for start, end in zip(edges, edges[1:], strict=False):
+        found += pairs_in_list({c: v[start:end] for c, v in columns.items()}, similarity, sure)
+    found = list(zip(*found, strict=True)) or [[], [], []]
+    return pd.DataFrame({"a": found[0], "b": found[1], "sure": found[2]}).astype({"a": "int64", "b": "int64", "sure": bool})
+
+
+def postings(documents: DataFrame) -> DataFrame:
+    """``value``, ``coordinate`` and ``doc_id`` of every posting that shares its list, and the list's length ``n``."""
+    posted = documents.select("doc_id", F.posexplode("values").alias("coordinate", "value"))
     lengths = posted.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    lists = posted.join(lengths, "value")
+    return stored(posted.join(lengths, "value"), "duplicate-postings")
+
+
+def candidates(lists: DataFrame, documents: DataFrame, similarity: float, sure: int = MUCH_THE_SAME) -> DataFrame:
+    """Pairs of ``documents`` whose signatures agree often enough; those with one ``root`` are skipped."""
     # A long list becomes blocks, and every two blocks meet in a group of their own.
-    n_blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    lists = lists.withColumn("n_blocks", n_blocks).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).cast("int"))
-    lists = lists.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    lists = lists.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    groups = lists.select("value", "low", "high", "doc_id", "size", "brief", "coordinate", "block").groupBy("value", "low", "high")
-    return groups.applyInPandas(lambda part: pairs_in_list(part, similarity), "a long, b long").distinct()
+    df = lists.withColumn("n_blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    df = df.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).cast("int"))
+    df = df.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    df = df.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("n", "n_blocks", "other")
+    tasks = lists.count() // TASK_ROWS + 1
+    df = df.join(documents.select("doc_id", "root", "size", "brief"), "doc_id")
+    df = df.withColumn("task", F.pmod(F.xxhash64("value", "low", "high"), F.lit(tasks)))
+    return df.groupBy("task").applyInPandas(
+        lambda part: pairs_in_lists(part, similarity, sure), "a long, b long, sure boolean"
+    )
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, words_each: int, similarity: float) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+    """The pairs, with ``linked``: whether their full sets are similar enough."""
     percent = round(100 * similarity)
     ids = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "duplicate-ids")
     ids = F.broadcast(ids) if ids.count() <= MAX_SENT_IDS else ids
@@ -167,16 +188,18 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words_each: int, similarity: fl
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            keep = []
-            for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+            linked = []
+            for a, b in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True):
                 a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
                 both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+                linked.append(100 * both >= percent * (len(a) + len(b) - both))
+            columns = [*batch.columns[:3], pa.array(linked, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "sure", "linked"])
 
     both = pairs.join(sets.withColumnsRenamed({"doc_id": "a", "shingles": "set_a"}), "a")
     both = both.join(sets.withColumnsRenamed({"doc_id": "b", "shingles": "set_b"}), "b")
-    return both.select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long")
+    checked = both.select("a", "b", "sure", "set_a", "set_b").mapInArrow(check, "a long, b long, sure boolean, linked boolean")
+    return stored(checked, "duplicate-links")
 
 
 def grouped(docs: DataFrame, words_each: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -187,10 +210,23 @@ def grouped(docs: DataFrame, words_each: int = 5, similarity: float = 0.8) -> Da
     full = found.where("size > 0 and doc_id is not null")
     first = full.groupBy("identity").agg(F.min("doc_id").alias("first"))
     equal = full.select("doc_id", "identity").join(first, "identity").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    standing = full.join(first.select(F.col("first").alias("doc_id"), F.col("identity").alias("own")), "doc_id", "left_semi")
-    pairs = stored(candidates(standing.dropDuplicates(["doc_id"]), similarity), "duplicate-candidates")
-    links = confirmed(pairs, docs, words_each, similarity).union(equal.where("a <> b"))
+    standing = full.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    standing = standing.withColumn("root", F.col("doc_id"))
+
+    lists = postings(standing)
+    pairs = stored(candidates(lists, standing, similarity), "duplicate-candidates")
+    checked = confirmed(pairs, docs, words_each, similarity)
+    links = checked.where("linked").select("a", "b").union(equal.where("a <> b"))
     roots = component_roots(links).withColumnRenamed("node", "doc_id")
+
+    deceived = checked.where("sure and not linked")
+    if not deceived.isEmpty():
+        ends = deceived.select(F.col("a").alias("doc_id")).union(deceived.select("b")).distinct()
+        lists = lists.join(lists.join(ends, "doc_id").select("value").distinct(), "value", "left_semi")
+        standing = standing.drop("root").join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        pairs = stored(candidates(lists, standing, similarity, sure=SIGNATURE + 1), "duplicate-candidates")
+        more = confirmed(pairs, docs, words_each, similarity).where("linked").select("a", "b")
+        roots = component_roots(links.union(more)).withColumnRenamed("node", "doc_id")
     df = found.select("doc_id", "size").join(roots, "doc_id", "left")
     return df.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id"))
 
