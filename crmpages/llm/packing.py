@@ -36,7 +36,7 @@ CLOSING_ID = 1
 PIECE_TOKENS = 256
 # Windows that one batch fills; a batch wastes about one window.
 BATCH_WINDOWS = 256
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = f"{PIECES}, sequence_id long, offset long"
