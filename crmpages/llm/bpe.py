@@ -31,7 +31,7 @@ PIECE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-CACHED_PIECES = 300_000
+CACHED_PIECES = 1_000_000
 # Longer pieces are rare and not worth remembering.
 CACHED_CHARS = 40
 
