@@ -1,8 +1,6 @@
 """Graph jobs as iterated DataFrame joins and aggregations.
 
-* Connected components of contacts and accounts: minimum-label propagation
-  with pointer jumping (a node adopts its label's label), which shortens long
-  chains in few rounds.  Lineage is cut by a reliable checkpoint every round.
+* Connected components of contacts and accounts, without a limit on rounds.
 * PageRank of owners over "author works on an owner's record" edges, with
   dangling mass spread evenly, iterated to a fixed tolerance.
 """
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crmpages.config import DEFAULT_SETTINGS, ReportSettings
 from crmpages.functions.columns import blank_if_null, id_key
+from crmpages.operators.components import component_roots
 from crmpages.plans.feeds import contact_feed_internal, opportunity_feed_internal
 from crmpages.session import ensure_checkpoint_dir
 from crmpages.sources.readers import CrmSources
@@ -47,29 +46,12 @@ def contact_account_graph(src: CrmSources) -> tuple[DataFrame, DataFrame]:
     return nodes, both.distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node_id, component_id) with component_id the smallest node id of the
-    node's component; ``edges`` (a, b) hold both directions."""
-    ensure_checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select("node_id", F.col("node_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node_id", "a"), "a").groupBy(F.col("b").alias("node_id")).agg(
-            F.min("label").alias("offer")
-        )
-        step = labels.join(offered, "node_id", "left").select(
-            "node_id", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        parent = step.select(F.col("node_id").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, "label", "left").select(
-            "node_id", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node_id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component_id")
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node_id, component_id) with component_id the smallest node id of the node's component."""
+    roots = component_roots(edges).withColumnsRenamed({"node": "node_id", "root": "component_id"})
+    return nodes.select("node_id").join(roots, "node_id", "left").select(
+        "node_id", F.coalesce("component_id", "node_id").alias("component_id")
+    )
 
 
 def contact_account_components(src: CrmSources) -> DataFrame:
@@ -109,6 +91,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    edges = edges.checkpoint()  # read many times below
     nodes = edges.select(F.col("src").alias("name")).unionByName(edges.select(F.col("dst").alias("name"))).distinct()
     nodes = nodes.checkpoint()
     n = nodes.count()
@@ -133,6 +116,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
         x = cur
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {delta} after {max_iter} iterations")
     total = x.agg(F.sum("x")).first()[0]
     norm.unpersist()
     return x.select("name", (F.col("x") / F.lit(total)).alias("rank"))

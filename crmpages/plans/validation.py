@@ -54,7 +54,7 @@ def key_checks(df: DataFrame, table: str) -> DataFrame:
     key_rows = stats.select(F.explode(F.array(
         _row(table, key, "rows", F.col("rows")),
         _row(table, key, "null", F.col("nulls")),
-        _row(table, key, "repeated", F.col("rows") - F.col("nulls") - F.col("distinct_keys")),
+        _row(table, key, "repeated", F.col("rows") - F.col("distinct_keys")),
     )).alias("r")).select("r.*")
     return key_rows.unionByName(repeated_rows.select(_row(table, "*", "repeated_rows", F.col("n")).alias("r"))
                                 .select("r.*"))
@@ -95,7 +95,7 @@ def _key_sql(table: str) -> str:
     return f"""
 SELECT '{table}' AS table_name, '{key}' AS column_name, 'rows' AS "check", count(*) AS violations FROM {table}
 UNION ALL SELECT '{table}', '{key}', 'null', count(*) FILTER (WHERE {key} IS NULL) FROM {table}
-UNION ALL SELECT '{table}', '{key}', 'repeated', count({key}) - count(DISTINCT {key}) FROM {table}
+UNION ALL SELECT '{table}', '{key}', 'repeated', count(*) - count(DISTINCT {key}) FROM {table}
 UNION ALL SELECT '{table}', '*', 'repeated_rows', (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))"""
 
 

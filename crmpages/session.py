@@ -40,14 +40,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     must be a shared file system path, so it is never invented there; a
     local-mode session without one gets a fresh folder of its own machine.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or context.getConf().get(CHECKPOINT_CONF, None)
+    path = path or context.getCheckpointDir()
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a shared folder before running this job"
             )
-        path = tempfile.mkdtemp(prefix="crmpages-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="crmpages-ckpt-"))
+        path = context.getCheckpointDir()
     return path.rstrip("/")
 
 

@@ -33,8 +33,7 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
                  as_folder: bool = False) -> DataFrame:
     """Read a CRM table as a stream with its declared schema.
 
-    Tables stored as ``<base>/<name>.parquet`` files are picked from the
-    folder by name; ``as_folder`` reads ``<base>/<name>.parquet`` as a
+    ``<base>/<name>.parquet`` may be a file or a folder; ``as_folder`` reads ``<base>/<name>.parquet`` as a
     directory of files instead (new files become new micro-batches).
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
@@ -42,7 +41,9 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if as_folder:
         return reader.parquet(table_path(base, name))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
+    # A stream cannot start from the path of a single file; a pattern that
+    # matches only the table finds it as a file and as a folder of part files.
+    return reader.parquet(f"{base.rstrip('/')}/{name}.parque[t]")
 
 
 def prefer_rocksdb(spark: SparkSession) -> None:

@@ -1,3 +1,4 @@
+import os
 import tempfile
 
 import pytest
@@ -74,3 +75,13 @@ def test_streams_do_not_depend_on_batch_split(spark, sf001):
         spark, sj.stream_table(spark, folder, "crm_activities", max_files_per_trigger=2, as_folder=True),
         tempfile.mkdtemp(), tempfile.mkdtemp(), buckets=4)
     assert_same_rows(latest, duck(sf001), sj.ENTITY_LATEST_ACTIVITY_STREAM_SQL)
+
+
+def test_stream_reads_tables_stored_as_files_and_as_folders(spark, sf001, tmp_path):
+    whole = spark.read.parquet(os.path.join(sf001, "crm_activities.parquet"))
+    whole.repartition(3).write.parquet(str(tmp_path / "crm_activities.parquet"))
+    for i, base in enumerate((sf001, str(tmp_path))):
+        stream = sj.stream_table(spark, base, "crm_activities")
+        query = stream.writeStream.format("memory").queryName(f"layout{i}").trigger(availableNow=True)
+        query.option("checkpointLocation", str(tmp_path / f"progress{i}")).start().awaitTermination()
+        assert spark.table(f"layout{i}").count() == whole.count()
