@@ -28,6 +28,30 @@ def test_shared_passages_stay_once_and_other_lines_stay(spark):
         assert got[i][1] == len(texts[i].split("\n")) - len(left)
 
 
+def test_short_passages_go_whole_whatever_stands_around_them(spark):
+    rng = random.Random(7)
+    texts, want = [], []
+    for words in ((27, 35), (6, 44), (48, 2, 3), (20, 1, 30), (15, 15, 15, 15), (2, 3, 2, 45)) * 5:
+        passage = [line(rng, n) for n in words]
+        for copy in range(2):
+            own = [line(rng) for _ in range(4)]
+            texts.append("\n".join(own[:2] + passage + own[2:]))
+            want.append(("\n".join(own), len(passage)) if copy else (texts[-1], 0))
+    assert cleaned(documents(spark, texts).repartition(3)) == dict(enumerate(want))
+
+
+def test_a_passage_of_equal_lines_keeps_one_copy(spark):
+    got = cleaned(documents(spark, ["\n".join(["one two three"] * 100)]))
+    assert got[0] == ("\n".join(["one two three"] * 4), 96)
+
+
+def test_null_ids_lose_their_repeats(spark):
+    rng = random.Random(8)
+    passage, own = [line(rng, 30) for _ in range(2)], [line(rng) for _ in range(2)]
+    docs = documents(spark, ["\n".join([x, *passage]) for x in own]).selectExpr("cast(null as long) as doc_id", "text")
+    assert sorted(r["removed_lines"] for r in line_dedup.without_repeats(docs).collect()) == [0, 2]
+
+
 def test_odd_texts(spark):
     rng = random.Random(6)
     page = "\n".join(line(rng) for _ in range(8))
