@@ -40,7 +40,9 @@ MEASURES: dict[str, float] = {
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # Words equal to the word before them; counted beside the others for the learned limits.
 ECHOES = "n_echo_words"
-# A limit lies this many interquartile ranges above the upper quartile.
+# A limit lies this many interquartile ranges above the upper quartile, which
+# counts as no farther from the median than the lower one: junk lies above, and
+# may be more than a quarter of its group.
 FENCE = 3.0
 MIN_GROUP = 200
 SKETCH_SIZE = 800
@@ -135,6 +137,7 @@ def group_limits(counts: DataFrame) -> DataFrame:
 
     def limit(sketch: Column, measure: str) -> Column:
         low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        high = F.least(high, 2 * mid - low)
         return F.greatest(high + FENCE * (high - low), mid + MEASURES[measure])
 
     merged = [F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in MEASURES]

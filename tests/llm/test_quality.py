@@ -42,6 +42,13 @@ def test_limits_follow_the_group(spark):
     assert quality.scored(plain.union(tables)).where("kept and doc_id < 300").count() == 600
 
 
+def test_much_junk_does_not_lift_its_own_limit(spark):
+    clean = [prose(i) for i in range(300)]
+    junk = [" ".join(w + " ###" for w in prose(i).split()) for i in range(180)]
+    kept = quality.scored(documents(spark, clean + junk)).where("kept")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(300))
+
+
 def test_filter_keeps_input_rows_and_columns(spark):
     docs = documents(spark, [prose(i) for i in range(40)] + ["too short", None]).selectExpr("*", "1 as n_words", "'x' as kept")
     kept = quality.filtered(docs.union(docs))
