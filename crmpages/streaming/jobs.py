@@ -2,15 +2,16 @@
 
 * ``apply_change_stream`` keeps the current activity table up to date from the
   change feed read as a stream.  Progress lives in the stream checkpoint; the
-  table lives in a bucketed state table with tombstones, so replays after a
-  restart, repeated rows and late rows with older versions change nothing.
+  changes are appended to a table and merged when read, newest version first,
+  so replays after a restart, repeated rows and late rows with older versions
+  change nothing.
 * ``daily_counts_stream`` counts distinct activities per calendar day and type
   from the activity table read as a stream; no watermark, so no row is ever
   dropped as late, and the deduplication state holds every activity id (use
   the RocksDB state store for large tables).
 * ``latest_activity_stream`` keeps, per regarded record, the activity count and
   the newest activity; the streaming aggregate emits changed records only and
-  they are upserted into a bucketed result table.
+  they are appended to the result table, where the newest of each record counts.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from crmpages.plans.feeds import distinct_activities
 from crmpages.sinks.tables import publish_tables, read_published
 from crmpages.sources.readers import table_path
 from crmpages.sources.schemas import TABLE_SCHEMAS
-from crmpages.streaming.state import BucketedTable
+from crmpages.streaming.state import append_rows, appended_rows
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -55,25 +56,24 @@ def prefer_rocksdb(spark: SparkSession) -> None:
 
 
 class ChangeApplier:
-    """Applies change micro-batches to a bucketed current-activity state."""
+    """Keeps a snapshot of the activities and the change micro-batches since."""
 
-    def __init__(self, spark: SparkSession, state_root: str, buckets: int = 64):
-        self.table = BucketedTable(spark, state_root, "activity_id", buckets)
+    def __init__(self, spark: SparkSession, state_root: str):
+        self.spark = spark
+        self.snapshot_path = f"{state_root.rstrip('/')}/snapshot"
+        self.changes_path = f"{state_root.rstrip('/')}/changes"
 
     def seed(self, activities: DataFrame) -> None:
-        if not self.table.committed():
-            self.table.write(as_state(distinct_activities(activities)), "seed")
+        """Add a snapshot; adding it again changes nothing."""
+        append_rows(distinct_activities(activities), self.snapshot_path)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        def merge(current, changes):
-            if current is None:
-                current = as_state(changes.sparkSession.createDataFrame([], TABLE_SCHEMAS["crm_activities"]))
-            return merge_state(current, changes)
-
-        self.table.upsert(batch, merge, f"b{batch_id}")
+        append_rows(batch, self.changes_path)
 
     def state(self) -> DataFrame:
-        return self.table.read()
+        snapshot = appended_rows(self.spark, self.snapshot_path, TABLE_SCHEMAS["crm_activities"])
+        changes = appended_rows(self.spark, self.changes_path, TABLE_SCHEMAS["crm_activity_changes"])
+        return merge_state(as_state(snapshot), changes)
 
     def current(self) -> DataFrame:
         return visible(self.state())
@@ -150,29 +150,18 @@ def latest_per_record(stream: DataFrame) -> DataFrame:
     )
 
 
-def latest_activity_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
-                           buckets: int = 64) -> DataFrame:
-    """Run to completion; changed records are upserted into a bucketed table."""
-    table = BucketedTable(spark, root, "regarding_id", buckets)
-
-    def replace(current, updates):
-        if current is None:
-            return updates
-        return current.join(updates.select("regarding_id"), "regarding_id", "left_anti").unionByName(updates)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, replace, f"b{batch_id}")
-
+def latest_activity_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """Run to completion; changed records are appended and merged when read."""
+    latest = latest_per_record(stream)
     q = (
-        latest_per_record(stream).writeStream.outputMode("update").foreachBatch(upsert)
+        latest.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: append_rows(batch, root))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    out = table.read()
-    if out is None:
-        return spark.createDataFrame([], "regarding_id string, activities bigint, last_created_on timestamp_ntz, "
-                                         "last_activity_id string, last_type_code int")
-    return out
+    # A record changes only when it gets another activity, so its newest row has the most.
+    rows = appended_rows(spark, root, latest.schema)
+    newest = rows.groupBy("regarding_id").agg(F.max_by(F.struct(*latest.columns), "activities").alias("newest"))
+    return newest.select("newest.*")
 
 
 # Reference SQL: what each stream holds once all input is read.

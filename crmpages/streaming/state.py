@@ -1,85 +1,26 @@
-"""A keyed table maintained by micro-batches, stored in hash buckets.
+"""Tables that micro-batches append to, and that are merged when read.
 
-Each micro-batch rewrites only the buckets its rows touch: it reads their
-committed version, merges the batch in, writes the new bucket folders under a
-fresh run id and then appends one commit row per bucket.  Readers take the
-newest committed folder of every bucket, so a batch stopped midway is never
-visible, and replaying a batch after a restart merges it again into the
-committed state - harmless when the merge is idempotent, as every merge used
-here is (newest version wins, or the streaming aggregate's latest value).
+A batch that is replayed after a restart appends its rows again, and one
+stopped midway leaves some of them, to be completed by its replay.  Neither
+changes the result, as every merge used here takes the newest row of each key.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-@dataclass
-class BucketedTable:
-    spark: SparkSession
-    root: str
-    key: str
-    buckets: int = 64
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root.rstrip('/')}/_commits"
-
-    def _run_path(self, run_id: str) -> str:
-        return f"{self.root.rstrip('/')}/run={run_id}"
+from pyspark.sql.types import StructType
 
-    def committed(self) -> dict[int, str]:
-        """Newest committed run folder of every bucket."""
-        try:
-            log = self.spark.read.parquet(self.commits_path)
-        except Exception:
-            return {}
-        rows = log.groupBy("bucket").agg(F.max_by("run_id", "committed_at").alias("run_id")).collect()
-        return {r["bucket"]: r["run_id"] for r in rows}
 
-    def read(self, buckets: list[int] | None = None, schema=None) -> DataFrame | None:
-        runs = self.committed()
-        wanted = runs if buckets is None else {b: runs[b] for b in buckets if b in runs}
-        if not wanted:
-            return None
-        paths = [f"{self._run_path(r)}/bucket={b}" for b, r in sorted(wanted.items())]
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*paths)
+def append_rows(rows: DataFrame, path: str) -> None:
+    rows.write.mode("append").parquet(path)
 
-    def write(self, df: DataFrame, tag: str) -> list[int]:
-        """Write rows (any buckets) as a new version of their buckets and commit."""
-        run_id = f"{time.time_ns():020d}-{tag}-{uuid.uuid4().hex[:6]}"
-        with_bucket = df.withColumn("bucket", bucket_of(self.key, self.buckets))
-        with_bucket.write.mode("errorifexists").partitionBy("bucket").parquet(self._run_path(run_id))
-        written = self.spark.read.parquet(self._run_path(run_id)).select("bucket").distinct().collect()
-        touched = sorted(r["bucket"] for r in written)
-        if touched:
-            now = time.time_ns()
-            log = self.spark.createDataFrame(
-                [(now, run_id, b) for b in touched], "committed_at long, run_id string, bucket int"
-            )
-            log.coalesce(1).write.mode("append").parquet(self.commits_path)
-        return touched
 
-    def upsert(self, updates: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame], tag: str) -> None:
-        """Merge ``updates`` into the buckets they touch."""
-        keyed = updates.withColumn("_b", bucket_of(self.key, self.buckets))
-        touched = [r["_b"] for r in keyed.select("_b").distinct().collect()]
-        if not touched:
-            return
-        current = self.read(touched)
-        merged = merge(current, updates)
-        # Buckets touched by the batch but holding no row after the merge still
-        # need an (empty) committed version; merges here never shrink a bucket
-        # to nothing, because tombstones are kept.
-        self.write(merged, tag)
+def appended_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows appended so far; none if nothing was ever written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -25,7 +25,7 @@ def test_change_stream_survives_a_stop(spark, sf001):
     src = CrmSources(spark, sf001)
     folder = _split_changes(spark, src, 4)
     stream = sj.stream_table(spark, folder, "crm_activity_changes", max_files_per_trigger=1, as_folder=True)
-    applier = sj.ChangeApplier(spark, tempfile.mkdtemp(prefix="state-"), buckets=8)
+    applier = sj.ChangeApplier(spark, tempfile.mkdtemp(prefix="state-"))
     applier.seed(src.activities)
     ckpt = tempfile.mkdtemp(prefix="ckpt-")
 
@@ -43,6 +43,22 @@ def test_change_stream_survives_a_stop(spark, sf001):
     assert sorted(applier.current().collect()) == want
 
 
+def test_an_unreadable_file_loses_no_earlier_rows(spark, sf001):
+    src = CrmSources(spark, sf001)
+    root = tempfile.mkdtemp(prefix="state-")
+    applier = sj.ChangeApplier(spark, root)
+    applier.seed(src.activities)
+    # Made up for the test: files that are not Parquet, there for a while.
+    broken = [os.path.join(folder, "part-broken.parquet") for folder, _, _ in os.walk(root)]
+    for path in broken:
+        with open(path, "w") as file:
+            file.write("not a table")
+    applier.apply_batch(src.activity_changes, 0)
+    for path in broken:
+        os.remove(path)
+    assert sorted(applier.current().collect()) == sorted(merged_activities(src).collect())
+
+
 def test_daily_counts_stream(spark, sf001):
     stream = sj.stream_table(spark, sf001, "crm_activities")
     out = sj.daily_counts_stream(spark, stream, tempfile.mkdtemp(), tempfile.mkdtemp())
@@ -52,7 +68,7 @@ def test_daily_counts_stream(spark, sf001):
 
 def test_latest_activity_stream(spark, sf001):
     stream = sj.stream_table(spark, sf001, "crm_activities")
-    out = sj.latest_activity_stream(spark, stream, tempfile.mkdtemp(), tempfile.mkdtemp(), buckets=4)
+    out = sj.latest_activity_stream(spark, stream, tempfile.mkdtemp(), tempfile.mkdtemp())
     assert_same_rows(out, duck(sf001), sj.ENTITY_LATEST_ACTIVITY_STREAM_SQL)
 
 
@@ -73,7 +89,7 @@ def test_streams_do_not_depend_on_batch_split(spark, sf001):
                      sj.ACTIVITY_STREAM_DAILY_COUNTS_SQL)
     latest = sj.latest_activity_stream(
         spark, sj.stream_table(spark, folder, "crm_activities", max_files_per_trigger=2, as_folder=True),
-        tempfile.mkdtemp(), tempfile.mkdtemp(), buckets=4)
+        tempfile.mkdtemp(), tempfile.mkdtemp())
     assert_same_rows(latest, duck(sf001), sj.ENTITY_LATEST_ACTIVITY_STREAM_SQL)
 
 
