@@ -53,11 +53,8 @@ class ReportSettings:
     one of the prefixes (routing accounts and people who asked to be left out);
     ``author_aliases`` rewrites author names in report slots.  ``hot_key_rows``
     is the history length above which one entity is ranked and joined by a
-    distributed path instead of a single task; ``max_hot_keys`` bounds how many
-    such keys are handled so (the rest still go through the exact shuffle
-    path), and with it the broadcast of their entity rows: one row per hot key,
-    a few kilobytes each.  ``rows_per_task`` sizes the range partitions of the
-    distributed ranking.
+    distributed path instead of a single task; ``rows_per_task`` sizes the parts
+    into which the histories of such entities are split.
     """
 
     excluded_author_prefixes: tuple[str, ...] = ("CRM Router", "Excluded User")
@@ -66,7 +63,6 @@ class ReportSettings:
     ignore_case: bool = True
     allowed_type_codes: tuple[int, ...] = tuple(ACTIVITY_TYPE_LABELS)
     hot_key_rows: int = 2_000_000
-    max_hot_keys: int = 1_000
     rows_per_task: int = 1_000_000
     type_labels: dict[int, str] = field(default_factory=lambda: dict(ACTIVITY_TYPE_LABELS))
     state_labels: dict[int, str] = field(default_factory=lambda: dict(ACTIVITY_STATE_LABELS))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmpages.functions.columns import id_key
-from crmpages.operators.skew import split_hot, union_all
+from crmpages.operators.skew import split_hot, spread_join, union_all
 
 
 def lookup(df: DataFrame, dim: DataFrame, fk: str, dim_key: str, value: str, label: str) -> DataFrame:
@@ -26,18 +26,22 @@ def lookup_roles(df: DataFrame, dim: DataFrame, dim_key: str, value: str, roles:
     return df
 
 
-def join_on_key(facts: DataFrame, dims: DataFrame, key: str, hot: dict[str, int] | None = None, how: str = "inner") -> DataFrame:
-    """Equi-join of many facts to dimension rows unique on ``key``.
+def join_on_key(facts: DataFrame, dims: DataFrame, key: str, hot: dict[str, int] | None = None, *, spread_by: str,
+                rows_per_task: int, how: str = "inner") -> DataFrame:
+    """Inner or left equi-join of many facts to dimension rows unique on ``key``.
 
-    Rows of hot keys are joined against a broadcast of only those keys'
-    dimension rows (at most one row per hot key, so its size is bounded by the
-    hot-key limit); all other rows take the ordinary shuffle join.
+    Rows of hot keys are spread over tasks by the column ``spread_by``; all other
+    rows take the ordinary join.  Rows without a key, which match nothing, stay out
+    of the shuffle.
     """
-    cold, hot_rows = split_hot(facts, key, hot)
+    keyed = facts.where(F.col(key).isNotNull())
+    cold, hot_rows = split_hot(keyed, key, hot)
     parts = [cold.join(dims, key, how)]
     if hot_rows is not None:
-        hot_dims = dims.where(F.col(key).isin(list(hot)))
-        parts.append(hot_rows.join(F.broadcast(hot_dims), key, how))
+        parts.append(spread_join(hot_rows, dims, key, hot, rows_per_task, spread_by, how))
+    if how == "left":
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in dims.schema if f.name != key]
+        parts.append(facts.where(F.col(key).isNull()).select("*", *missing))
     return union_all(parts)
 
 
@@ -47,10 +51,3 @@ def without_match(entities: DataFrame, used: DataFrame, key: str) -> DataFrame:
     Both key columns are non-NULL by construction, so this equals ``NOT IN``.
     """
     return entities.join(used.select(key).distinct(), key, "left_anti")
-
-
-def when_any(df: DataFrame, other: DataFrame) -> DataFrame:
-    """``df`` when ``other`` has at least one row, else no rows: the effect of
-    joining with a table under a distinct count.  Tested with one bounded
-    probe (``limit(1)``) instead of a product of the two tables."""
-    return df if other.limit(1).count() > 0 else df.limit(0)

@@ -1,41 +1,49 @@
-"""Hot keys: the few entities that hold a large share of all activities.
+"""Hot keys: the entities that hold a large share of all activities.
 
 A shared inbox or a framework deal can be regarded by a third of all rows.  A
 plain shuffle on such a key sends all of its rows to one task, so the jobs
-find these keys first with a cheap pre-aggregated count and route them
-through paths that spread them out.  At most ``limit`` keys are returned (the
-heaviest); any other key, however large, still takes the exact shuffle path.
+find these keys first with a cheap pre-aggregated count and spread them out.
+There can be at most (all rows / threshold) of them, whatever the data: half a
+million, some 25 MB, among 10^12 rows at the default threshold.  That bounds the
+table of keys and counts that is broadcast to tell their rows from the others.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def find_hot_keys(df: DataFrame, key: Column | str, threshold: int, limit: int) -> dict[str, int]:
-    """Keys with more than ``threshold`` rows, with their row counts."""
+def find_hot_keys(df: DataFrame, key: Column | str, threshold: int) -> dict[str, int]:
+    """All keys with more than ``threshold`` rows, with their row counts."""
     key_col = F.col(key) if isinstance(key, str) else key
-    rows = (
-        df.select(key_col.alias("_k"))
-        .where(F.col("_k").isNotNull())
-        .groupBy("_k")
-        .count()
-        .where(F.col("count") > threshold)
-        .orderBy(F.col("count").desc(), F.col("_k"))
-        .limit(limit)
-        .collect()
-    )
-    return {r["_k"]: int(r["count"]) for r in rows}
+    counts = df.select(key_col.alias("_k")).where(F.col("_k").isNotNull()).groupBy("_k").count()
+    return {r["_k"]: int(r["count"]) for r in counts.where(F.col("count") > threshold).collect()}
 
 
 def split_hot(df: DataFrame, key: str, hot: dict[str, int] | None) -> tuple[DataFrame, DataFrame | None]:
     """(cold rows, hot rows); hot rows are None when there is no hot key."""
     if not hot:
         return df, None
-    keys = list(hot)
-    is_hot = F.col(key).isin(keys)
-    return df.where(~is_hot | F.col(key).isNull()), df.where(is_hot)
+    keys = F.broadcast(df.sparkSession.createDataFrame([(k,) for k in hot], f"`{key}` string"))
+    return df.join(keys, key, "left_anti"), df.join(keys, key, "left_semi")
+
+
+def spread_join(hot_rows: DataFrame, dims: DataFrame, key: str, hot: dict[str, int], rows_per_task: int,
+                spread_by: str, how: str = "inner") -> DataFrame:
+    """Join the rows of all hot keys with dimension rows in one shuffle.
+
+    A key with n rows is split into n / ``rows_per_task`` parts by a hash of the
+    column ``spread_by``, which tells its rows apart, and its dimension rows are
+    repeated once for each part.
+    """
+    splits = [(k, max(1, math.ceil(n / max(1, rows_per_task)))) for k, n in hot.items()]
+    splits = F.broadcast(hot_rows.sparkSession.createDataFrame(splits, f"`{key}` string, _parts int"))
+    facts = hot_rows.join(splits, key).withColumn("_part", F.pmod(F.xxhash64(spread_by), F.col("_parts")).cast("int"))
+    copies = dims.join(splits, key).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    return facts.drop("_parts").join(copies.drop("_parts"), [key, "_part"], how).drop("_part")
 
 
 def union_all(parts: list[DataFrame]) -> DataFrame:

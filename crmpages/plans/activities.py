@@ -147,8 +147,9 @@ def regarding_targets(src: CrmSources) -> DataFrame:
 
 def _with_targets(src: CrmSources, acts: DataFrame, settings: ReportSettings, how: str) -> DataFrame:
     acts = acts.withColumn("_key", id_key("regarding_id"))
-    hot = find_hot_keys(acts, "_key", settings.hot_key_rows, settings.max_hot_keys)
-    return join_on_key(acts, regarding_targets(src), "_key", hot, how)
+    hot = find_hot_keys(acts, "_key", settings.hot_key_rows)
+    return join_on_key(acts, regarding_targets(src), "_key", hot, spread_by="activity_id",
+                       rows_per_task=settings.rows_per_task, how=how)
 
 
 def activity_regarding_resolution(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

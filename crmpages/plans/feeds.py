@@ -23,7 +23,7 @@ from crmpages.config import DEFAULT_SETTINGS, UNKNOWN_LABEL, ReportSettings
 from crmpages.functions.columns import blank_if_null, clip, decode_label, decode_or_code, id_key
 from crmpages.operators.filters import exclude_prefixes, keep_codes
 from crmpages.operators.joins import lookup
-from crmpages.operators.skew import find_hot_keys, split_hot, union_all
+from crmpages.operators.skew import find_hot_keys, split_hot, spread_join, union_all
 from crmpages.plans.sql_common import CONTACT_FEED_SELECT, OPPORTUNITY_FEED_SELECT, with_feeds
 from crmpages.sources.readers import CrmSources
 
@@ -72,10 +72,10 @@ def hot_regarding_keys(src: CrmSources, settings: ReportSettings = DEFAULT_SETTI
     that is hot in a feed is found; it costs one narrow pre-aggregated scan,
     done once per set of sources.
     """
-    memo_key = ("hot_regarding_keys", settings.hot_key_rows, settings.max_hot_keys)
+    memo_key = ("hot_regarding_keys", settings.hot_key_rows)
     if memo_key not in src.memo:
         src.memo[memo_key] = find_hot_keys(
-            src.activities.select(id_key("regarding_id").alias("k")), "k", settings.hot_key_rows, settings.max_hot_keys
+            src.activities.select(id_key("regarding_id").alias("k")), "k", settings.hot_key_rows
         )
     return src.memo[memo_key]
 
@@ -154,9 +154,7 @@ def _build(src: CrmSources, entities: DataFrame, kind: str, settings: ReportSett
     cold, hot_rows = split_hot(acts, KEY, hot)
     joined = [cold.join(entities, KEY, "inner")]
     if hot_rows is not None:
-        # At most one entity row per hot key: a broadcast of bounded size.
-        hot_entities = entities.where(F.col(KEY).isin(list(hot)))
-        joined.append(hot_rows.join(F.broadcast(hot_entities), KEY, "inner"))
+        joined.append(spread_join(hot_rows, entities, KEY, hot, settings.rows_per_task, "activity_id"))
     # The cold join output is hash-partitioned on _key, so removing copies by
     # (_key, activity_id) needs no further shuffle.
     parts = [_decode(p.dropDuplicates([KEY, "activity_id"]), settings) for p in joined]
@@ -166,7 +164,7 @@ def _build(src: CrmSources, entities: DataFrame, kind: str, settings: ReportSett
     cold_k, hot_k = split_hot(narrow, KEY, hot)
     keyed = [cold_k.join(eligible, KEY, "inner")]
     if hot_k is not None:
-        keyed.append(hot_k.join(F.broadcast(eligible.where(F.col(KEY).isin(list(hot)))), KEY, "inner"))
+        keyed.append(spread_join(hot_k, eligible, KEY, hot, settings.rows_per_task, "activity_id"))
     keys_only = union_all([k.dropDuplicates([KEY, "activity_id"]) for k in keyed])
     return Feed(parts, entities, hot, kind, keys_only)
 

@@ -253,7 +253,7 @@ def build_report(
 
     entities = _reportable(spec, feed.entities)
     headers = entities.select(F.col(KEY), *active_header(spec, settings))
-    with_header = join_on_key(pages, headers, KEY, feed.hot)
+    with_header = join_on_key(pages, headers, KEY, feed.hot, spread_by="range", rows_per_task=settings.rows_per_task)
     active = with_header.select(
         *[
             F.col("_page_name").alias(h.name)
@@ -376,10 +376,10 @@ def report_header_rows(spec: ReportSpec, src: CrmSources, settings: ReportSettin
     if not keep_quarantined:
         parts = [_reportable(spec, p) for p in parts]
     ranked = union_all(rank_feed_parts(feed, parts, "_ts", settings))
-    firsts = ranked.where(F.pmod(F.col("rank") - 1, F.lit(settings.page_size)) == 0).select(KEY, "_page_name")
+    firsts = ranked.where(F.pmod(F.col("rank") - 1, F.lit(settings.page_size)) == 0).select(KEY, "rank", "_page_name")
     entities = feed.entities if keep_quarantined else _reportable(spec, feed.entities)
     headers = entities.select(F.col(KEY), *active_header(spec, settings))
-    active = join_on_key(firsts, headers, KEY, feed.hot).select(
+    active = join_on_key(firsts, headers, KEY, feed.hot, spread_by="rank", rows_per_task=settings.rows_per_task).select(
         *[F.col("_page_name").alias(h.name) if h.name == spec.name_column
           else (F.col(KEY).alias(h.name) if h.name == spec.id_column else F.col(h.name)) for h in spec.header]
     )

@@ -1,14 +1,21 @@
 """Hot entities take distributed paths; every result must equal the plain path."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from crmpages.config import DEFAULT_SETTINGS
+from crmpages.operators.joins import join_on_key
+from crmpages.operators.ordering import hot_partitions, newest_first, running_sum_hot, running_sum_plain
+from crmpages.operators.skew import find_hot_keys, split_hot, spread_join
 from crmpages.plans import analytics as an
 from crmpages.plans import histories as h
 from crmpages.plans.feeds import contact_feed_internal
 from crmpages.plans.reports import CONTACT_REPORT, OPPORTUNITY_REPORT, build_report
 from crmpages.sources import CrmSources
 
+# Small tables are shuffled as large ones would be.
+SHUFFLED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 HOT = DEFAULT_SETTINGS.with_(hot_key_rows=60, rows_per_task=40)
 
 QUERIES = [
@@ -39,3 +46,30 @@ def test_hot_report_equals_plain_report(spark, sf01, spec):
     plain = build_report(spec, src)
     assert hot.feed.hot
     assert sorted(map(tuple, hot.report.collect())) == sorted(map(tuple, plain.report.collect()))
+
+
+def test_any_number_of_hot_keys_is_spread(spark):
+    """Far more hot keys than tasks, one of them with a third of all rows."""
+    rows = [(f"K{i % 3000}", f"A{i}") for i in range(24_000)] + [("K7", f"B{i}") for i in range(12_000)]
+    facts = spark.createDataFrame(rows + [("cold", "C1"), (None, "C2")], "_key string, activity_id string").repartition(8)
+    dims = spark.createDataFrame([(f"K{i}", i) for i in range(3000)] + [("cold", -1)], "_key string, n int")
+    hot = find_hot_keys(facts, "_key", 5)
+    assert len(hot) == 3000 and hot["K7"] == 12_008
+    joined = join_on_key(facts, dims, "_key", hot, spread_by="activity_id", rows_per_task=500, how="left")
+    plain = facts.join(dims, "_key", "left")
+    assert sorted(joined.collect(), key=str) == sorted(plain.collect(), key=str)
+    _, hot_rows = split_hot(facts, "_key", hot)
+    for setting, value in SHUFFLED.items():
+        spark.conf.set(setting, value)
+    try:
+        spread = spread_join(hot_rows, dims, "_key", hot, 500, "activity_id").withColumn("task", F.spark_partition_id())
+        parts = [r["count"] for r in spread.where("_key = 'K7'").groupBy("task").count().collect()]
+    finally:
+        for setting in SHUFFLED:
+            spark.conf.unset(setting)
+    assert len(parts) > 4 and max(parts) < 6_000
+
+    order = newest_first("activity_id", "activity_id")
+    ranked = running_sum_hot(hot_rows, "_key", order, "rank", None, hot_partitions(hot, 3000))
+    want = running_sum_plain(hot_rows, "_key", order, "rank")
+    assert sorted(ranked.collect()) == sorted(want.collect())

@@ -3,7 +3,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from crmpages.operators.filters import select_page
-from crmpages.operators.joins import when_any
 from crmpages.plans.reports import CONTACT_REPORT, build_report
 from crmpages.sinks import append_rows, read_published, replace_table, write_clustered
 from crmpages.sources import CrmSources
@@ -30,9 +29,3 @@ def test_write_clustered_and_lookup(spark, sf001):
     some = report.where(F.col("range") == 1).first()
     got = select_page(table, "contact_id", some.contact_id, 1).collect()
     assert [tuple(r) for r in got] == [tuple(some)]
-
-
-def test_when_any(spark):
-    df = spark.range(3)
-    assert when_any(df, spark.range(1)).count() == 3
-    assert when_any(df, spark.range(0)).count() == 0
