@@ -3,9 +3,24 @@ the CRM tables (``<folder>/<table>.parquet``) and returns a DataFrame."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from crmpages.plans import activities, analytics, changes, feeds, graphs, histories, models, reports, run, sketches, validation
+from crmpages.plans import (
+    activities,
+    analytics,
+    changes,
+    feeds,
+    graphs,
+    histories,
+    models,
+    reports,
+    run,
+    sketches,
+    validation,
+    versions,
+)
 from crmpages.session import output_root
 from crmpages.sinks.tables import new_run_id
 from crmpages.sources import CrmSources
@@ -16,6 +31,11 @@ def _src(spark: SparkSession, base: str) -> CrmSources:
     return CrmSources(spark, base)
 
 
+def _kept(spark: SparkSession, job: str, base: str) -> str:
+    """Where a job keeps its table for the tables in ``base`` between runs."""
+    return f"{output_root(spark)}/{job}/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def contact_activity_feed(spark: SparkSession, base: str) -> DataFrame:
     return feeds.register_feed(feeds.contact_activity_feed(_src(spark, base)), "contact_activity_feed")
 
@@ -166,6 +186,11 @@ def report_change_pages(spark: SparkSession, base: str) -> DataFrame:
     return changes.report_change_pages(_src(spark, base))
 
 
+def activity_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every known version of each activity; the history is kept between runs."""
+    return versions.activity_version_history(_src(spark, base), _kept(spark, "activity_version_history", base))
+
+
 # ---------------------------------------------------------------- streams
 
 
