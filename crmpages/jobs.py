@@ -15,6 +15,7 @@ from crmpages.plans import (
     graphs,
     histories,
     models,
+    published,
     reports,
     run,
     sketches,
@@ -22,6 +23,7 @@ from crmpages.plans import (
     versions,
 )
 from crmpages.session import output_root
+from crmpages.sinks.keyed import content_name
 from crmpages.sinks.tables import new_run_id
 from crmpages.sources import CrmSources
 from crmpages.streaming import jobs as streams
@@ -186,6 +188,18 @@ def report_change_pages(spark: SparkSession, base: str) -> DataFrame:
     return changes.report_change_pages(_src(spark, base))
 
 
+def open_deal_contact_briefing(spark: SparkSession, base: str) -> DataFrame:
+    """The primary contact's newest page for every open deal, from the published contact report."""
+    return published.open_deal_contact_briefing(_src(spark, base), f"{output_root(spark)}/lookup")
+
+
+def activity_reports_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Both published reports brought up to date with the pending changes, record by record."""
+    src = _src(spark, base)
+    state = content_name(src.activities.select("activity_id", "version_number"))
+    return published.activity_reports_refresh(src, f"{_kept(spark, 'activity_reports_refresh', base)}/{state}")
+
+
 def activity_version_history(spark: SparkSession, base: str) -> DataFrame:
     """Every known version of each activity; the history is kept between runs."""
     return versions.activity_version_history(_src(spark, base), _kept(spark, "activity_version_history", base))

@@ -25,6 +25,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return files.exists(folder)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    files, folder = _folder(spark, path)
+    return [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+
+
 def content_name(*tables: DataFrame, settings: object = None) -> str:
     """A short name for what tables hold, whatever the order of their rows."""
     marks = [
@@ -43,11 +49,7 @@ class KeyedTable:
         self.spark, self.path, self.key = spark, path.rstrip("/"), key
 
     def _numbers(self) -> list[int]:
-        files, folder = _folder(self.spark, self.path)
-        if not files.exists(folder):
-            return []
-        names = [s.getPath().getName() for s in files.listStatus(folder)]
-        return sorted(int(n.removeprefix("run=")) for n in names if n.startswith("run="))
+        return sorted(int(n.removeprefix("run=")) for n in folder_names(self.spark, self.path) if n.startswith("run="))
 
     def runs(self) -> list[int]:
         """Numbers of the finished runs."""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crmpages.sinks.keyed import folder_names, is_complete
+
 
 def pad_to(df: DataFrame, schema: StructType) -> DataFrame:
     """Columns of ``schema`` in its order; columns ``df`` lacks are typed NULLs."""
@@ -32,6 +34,23 @@ def append_rows(df: DataFrame, path: str, schema: StructType) -> None:
 
 def write_clustered(df: DataFrame, table: str, key: str, sort_cols: list[str], buckets: int, path: str) -> None:
     """Save a catalog table bucketed by ``key`` and sorted within buckets, so
-    lookups and joins by ``key`` read one bucket and need no shuffle."""
-    (df.write.mode("errorifexists").format("parquet").bucketBy(buckets, key).sortBy(*sort_cols)
-     .option("path", path).saveAsTable(table))
+    lookups by ``key`` read one bucket and joins by it need no shuffle."""
+    (df.repartition(buckets, key).write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(*sort_cols)
+     .option("path", f"{path}/buckets={buckets}").saveAsTable(table))
+
+
+def open_clustered(spark: SparkSession, table: str, path: str, key: str, sort_cols: list[str]) -> DataFrame | None:
+    """A table written by ``write_clustered``, registered again if this session's
+    catalog does not know it; None if it was not written, or not to the end."""
+    names = [n for n in folder_names(spark, path) if n.startswith("buckets=")]
+    done = [n for n in names if is_complete(spark, f"{path}/{n}")]
+    if not done:
+        return None
+    if not spark.catalog.tableExists(table):
+        location = f"{path}/{done[0]}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(location).schema)
+        spark.sql(
+            f"CREATE TABLE `{table}` ({columns}) USING parquet CLUSTERED BY (`{key}`) "
+            f"SORTED BY ({', '.join(sort_cols)}) INTO {done[0].removeprefix('buckets=')} BUCKETS LOCATION '{location}'"
+        )
+    return spark.table(table)

@@ -16,6 +16,8 @@ WRITTEN = {
     "entity_latest_activity_stream",
     "opportunity_feed_monthly_export",
     "activity_reports_run",
+    "activity_version_history",
+    "activity_reports_refresh",
 }
 
 NAMES = sorted(
