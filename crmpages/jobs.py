@@ -8,14 +8,17 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from crmpages.plans import (
+    accounts,
     activities,
     analytics,
     changes,
     feeds,
     graphs,
     histories,
+    intake,
     models,
     published,
+    reconciliation,
     reports,
     run,
     sketches,
@@ -173,11 +176,11 @@ def approx_authors_per_month(spark: SparkSession, base: str) -> DataFrame:
 
 
 def activity_snapshot_clean(spark: SparkSession, base: str) -> DataFrame:
-    return changes.activity_snapshot_clean(_src(spark, base), f"{output_root(spark)}/snapshot/{new_run_id()}")
+    return changes.activity_snapshot_clean(_src(spark, base), _kept(spark, "snapshot", base))
 
 
 def activity_change_merge(spark: SparkSession, base: str) -> DataFrame:
-    return changes.activity_change_merge(_src(spark, base), f"{output_root(spark)}/merge/{new_run_id()}")
+    return changes.activity_change_merge(_src(spark, base), _kept(spark, "merge", base))
 
 
 def change_feed_stale_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -208,15 +211,16 @@ def activity_version_history(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    run = f"{output_root(spark)}/streams/{name}/{new_run_id()}"
-    return f"{run}/table", f"{run}/checkpoint"
+def _stream_dirs(spark: SparkSession, name: str, base: str) -> tuple[str, str]:
+    """Table and progress of a stream; both stay, so that the next call goes on where this one ends."""
+    folder = _kept(spark, f"streams/{name}", base)
+    return f"{folder}/table", f"{folder}/checkpoint"
 
 
 def activity_change_stream_apply(spark: SparkSession, base: str) -> DataFrame:
     """Seed the current table from the activity table, then apply the change
     feed as a stream until all of it is read."""
-    table, ckpt = _stream_dirs(spark, "activity_change_stream_apply")
+    table, ckpt = _stream_dirs(spark, "activity_change_stream_apply", base)
     applier = streams.ChangeApplier(spark, table)
     applier.seed(_src(spark, base).activities)
     streams.apply_change_stream(spark, streams.stream_table(spark, base, "crm_activity_changes"), applier, ckpt)
@@ -224,12 +228,12 @@ def activity_change_stream_apply(spark: SparkSession, base: str) -> DataFrame:
 
 
 def activity_stream_daily_counts(spark: SparkSession, base: str) -> DataFrame:
-    table, ckpt = _stream_dirs(spark, "activity_stream_daily_counts")
+    table, ckpt = _stream_dirs(spark, "activity_stream_daily_counts", base)
     return streams.daily_counts_stream(spark, streams.stream_table(spark, base, "crm_activities"), table, ckpt)
 
 
 def entity_latest_activity_stream(spark: SparkSession, base: str) -> DataFrame:
-    table, ckpt = _stream_dirs(spark, "entity_latest_activity_stream")
+    table, ckpt = _stream_dirs(spark, "entity_latest_activity_stream", base)
     return streams.latest_activity_stream(spark, streams.stream_table(spark, base, "crm_activities"), table, ckpt)
 
 
@@ -280,6 +284,10 @@ def account_activity_rollup(spark: SparkSession, base: str) -> DataFrame:
     return analytics.account_activity_rollup(_src(spark, base))
 
 
+def account_activity_timeline(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.account_activity_timeline(_src(spark, base))
+
+
 def contact_activity_gaps(spark: SparkSession, base: str) -> DataFrame:
     return analytics.contact_activity_gaps(_src(spark, base))
 
@@ -301,7 +309,7 @@ def duplicate_contact_candidates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def opportunity_feed_monthly_export(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.opportunity_feed_monthly_export(_src(spark, base), f"{output_root(spark)}/export/{new_run_id()}")
+    return analytics.opportunity_feed_monthly_export(_src(spark, base), _kept(spark, "export", base))
 
 
 # ---------------------------------------------------------------- checks, run, sketches, graphs, models
@@ -311,6 +319,19 @@ def crm_source_validation(spark: SparkSession, base: str) -> DataFrame:
     return validation.crm_source_validation(_src(spark, base))
 
 
+def activity_report_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return reconciliation.activity_report_reconciliation(_src(spark, base))
+
+
+def report_slot_violations(spark: SparkSession, base: str) -> DataFrame:
+    return intake.report_slot_violations(_src(spark, base))
+
+
+def opportunity_report_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Opportunities that the report cannot hold, as written to the intake table."""
+    return intake.opportunity_report_quarantine(_src(spark, base), _kept(spark, "opportunity_report_intake", base))
+
+
 def report_column_violations(spark: SparkSession, base: str) -> DataFrame:
     return reports.report_column_violations(_src(spark, base))
 

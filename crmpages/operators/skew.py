@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def find_hot_keys(df: DataFrame, key: Column | str, threshold: int) -> dict[str, int]:
-    """All keys with more than ``threshold`` rows, with their row counts."""
-    key_col = F.col(key) if isinstance(key, str) else key
-    counts = df.select(key_col.alias("_k")).where(F.col("_k").isNotNull()).groupBy("_k").count()
-    return {r["_k"]: int(r["count"]) for r in counts.where(F.col("count") > threshold).collect()}
+def find_hot_keys(df: DataFrame, key: str, threshold: int, rows: Column | None = None) -> dict[str, int]:
+    """All keys with more than ``threshold`` rows, with their row counts.  If ``df``
+    is counted already, ``rows`` says how many rows each of its rows stands for."""
+    size = F.count("*") if rows is None else F.sum(rows)
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_k")).agg(size.alias("_n"))
+    return {r["_k"]: int(r["_n"]) for r in counts.where(F.col("_n") > threshold).collect()}
 
 
 def split_hot(df: DataFrame, key: str, hot: dict[str, int] | None) -> tuple[DataFrame, DataFrame | None]:

@@ -566,9 +566,7 @@ def opportunity_feed_monthly_export(src: CrmSources, root: str, settings: Report
     )
     publish_tables(src.spark, root, {"opportunity_feed_export": ordered},
                    partition_by={"opportunity_feed_export": ["year", "month"]})
-    out = read_published(src.spark, root, "opportunity_feed_export")
-    return out.select(*feed.columns).withColumn("year", F.col("year").cast("int")).withColumn(
-        "month", F.col("month").cast("int"))
+    return read_published(src.spark, root, "opportunity_feed_export", feed.schema).select(*feed.columns)
 
 
 OPPORTUNITY_FEED_MONTHLY_EXPORT_SQL = with_feeds(

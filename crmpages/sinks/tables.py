@@ -16,8 +16,10 @@ import time
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
 
@@ -43,7 +45,10 @@ def write_version(df: DataFrame, root: str, table: str, run_id: str, partition_b
 
 
 def commit(spark: SparkSession, root: str, run_id: str, tables: list[str]) -> None:
-    rows = [(time.time_ns(), run_id, t) for t in tables]
+    log = _log(spark, root)
+    latest = log.agg(F.max("committed_at")).first()[0] if log else None
+    now = max(time.time_ns(), (latest or 0) + 1)  # later than all others, even if this machine's clock is behind
+    rows = [(now, run_id, t) for t in tables]
     log = spark.createDataFrame(rows, "committed_at long, run_id string, table_name string")
     log.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}")
 
@@ -61,25 +66,35 @@ def publish_tables(
     written = {}
     for name, df in tables.items():
         path = write_version(df, root, name, run_id, (partition_by or {}).get(name))
-        written[name] = spark.read.parquet(path)
+        written[name] = spark.read.schema(df.schema).parquet(path)
     if validate is not None:
         validate(written)
     commit(spark, root, run_id, list(tables))
     return run_id
 
 
-def current_run(spark: SparkSession, root: str, table: str) -> str | None:
+def _log(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        log = spark.read.parquet(f"{root.rstrip('/')}/{COMMITS}")
-    except Exception:
+        return spark.read.parquet(f"{root.rstrip('/')}/{COMMITS}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def current_run(spark: SparkSession, root: str, table: str) -> str | None:
+    log = _log(spark, root)
+    if log is None:
         return None
     row = log.where(F.col("table_name") == table).orderBy(F.col("committed_at").desc()).limit(1).collect()
     return row[0]["run_id"] if row else None
 
 
-def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The committed version of a table."""
+def read_published(spark: SparkSession, root: str, table: str, schema: StructType | None = None) -> DataFrame:
+    """The committed version of a table.  A table split into folders needs its
+    ``schema``, as it has no file to tell it when it is empty."""
     run_id = current_run(spark, root, table)
     if run_id is None:
         raise FileNotFoundError(f"no committed version of {table} under {root}")
-    return spark.read.parquet(table_folder(root, table, run_id))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_folder(root, table, run_id))

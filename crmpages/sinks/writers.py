@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,8 +37,9 @@ def append_rows(df: DataFrame, path: str, schema: StructType) -> None:
 def write_clustered(df: DataFrame, table: str, key: str, sort_cols: list[str], buckets: int, path: str) -> None:
     """Save a catalog table bucketed by ``key`` and sorted within buckets, so
     lookups by ``key`` read one bucket and joins by it need no shuffle."""
-    (df.repartition(buckets, key).write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(*sort_cols)
-     .option("path", f"{path}/buckets={buckets}").saveAsTable(table))
+    folder = f"{path}/buckets={buckets}-{uuid.uuid4().hex[:8]}"
+    (df.repartition(buckets, key).write.mode("errorifexists").format("parquet").bucketBy(buckets, key)
+     .sortBy(*sort_cols).option("path", folder).saveAsTable(table))
 
 
 def open_clustered(spark: SparkSession, table: str, path: str, key: str, sort_cols: list[str]) -> DataFrame | None:
@@ -51,6 +54,6 @@ def open_clustered(spark: SparkSession, table: str, path: str, key: str, sort_co
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(location).schema)
         spark.sql(
             f"CREATE TABLE `{table}` ({columns}) USING parquet CLUSTERED BY (`{key}`) "
-            f"SORTED BY ({', '.join(sort_cols)}) INTO {done[0].removeprefix('buckets=')} BUCKETS LOCATION '{location}'"
+            f"SORTED BY ({', '.join(sort_cols)}) INTO {done[0].removeprefix('buckets=').split('-')[0]} BUCKETS LOCATION '{location}'"
         )
     return spark.table(table)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from crmpages.functions.columns import epoch_micros, id_key
 from crmpages.plans.changes import as_state, merge_state, visible
 from crmpages.plans.feeds import distinct_activities
+from crmpages.sinks.keyed import is_complete
 from crmpages.sinks.tables import publish_tables, read_published
 from crmpages.sources.readers import table_path
 from crmpages.sources.schemas import TABLE_SCHEMAS
@@ -64,8 +65,9 @@ class ChangeApplier:
         self.changes_path = f"{state_root.rstrip('/')}/changes"
 
     def seed(self, activities: DataFrame) -> None:
-        """Add a snapshot; adding it again changes nothing."""
-        append_rows(distinct_activities(activities), self.snapshot_path)
+        """Set the snapshot that the changes build on, once."""
+        if not is_complete(self.spark, self.snapshot_path):
+            append_rows(distinct_activities(activities), self.snapshot_path)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         append_rows(batch, self.changes_path)

@@ -17,6 +17,7 @@ WRITTEN = {
     "opportunity_feed_monthly_export",
     "activity_reports_run",
     "activity_version_history",
+    "opportunity_report_quarantine",
     "activity_reports_refresh",
 }
 

@@ -4,6 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from crmpages import jobs
 from crmpages.plans.changes import merged_activities
 from crmpages.sources import CrmSources
 from crmpages.streaming import jobs as sj
@@ -101,3 +102,27 @@ def test_stream_reads_tables_stored_as_files_and_as_folders(spark, sf001, tmp_pa
         query = stream.writeStream.format("memory").queryName(f"layout{i}").trigger(availableNow=True)
         query.option("checkpointLocation", str(tmp_path / f"progress{i}")).start().awaitTermination()
         assert spark.table(f"layout{i}").count() == whole.count()
+
+
+def test_registered_streams_go_on_where_they_stopped(spark, sf001, tmp_path):
+    """New files are added to what earlier calls counted and applied."""
+    src, base = CrmSources(spark, sf001), str(tmp_path)
+    for name in ("crm_activities", "crm_activity_changes"):
+        half = src.table(name).where(F.xxhash64("activity_id") % 2 == 0)
+        half.write.parquet(f"{base}/{name}.parquet")
+    first = jobs.activity_stream_daily_counts(spark, base).agg(F.sum("activities")).first()[0]
+    before = jobs.activity_change_stream_apply(spark, base).count()
+    for name in ("crm_activities", "crm_activity_changes"):
+        rest = src.table(name).where(F.xxhash64("activity_id") % 2 != 0)
+        rest.write.mode("append").parquet(f"{base}/{name}.parquet")
+    counts = jobs.activity_stream_daily_counts(spark, base)
+    assert counts.agg(F.sum("activities")).first()[0] > first
+    assert_same_rows(counts, duck(sf001), sj.ACTIVITY_STREAM_DAILY_COUNTS_SQL)
+    changed = src.activity_changes.where((F.xxhash64("activity_id") % 2 != 0) & (F.lower("change_type") != "delete"))
+    assert jobs.activity_change_stream_apply(spark, base).count() > before
+    assert changed.join(jobs.activity_change_stream_apply(spark, base), "activity_id", "left_semi").count() > 0
+
+
+def test_a_second_merge_replaces_the_first(spark, sf001):
+    first, second = (sorted(jobs.activity_change_merge(spark, sf001).collect()) for _ in range(2))
+    assert first == second
