@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import heapq
 import math
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -37,6 +38,10 @@ PIECE_TOKENS = 256
 # Windows that one batch fills; a batch wastes about one window.
 BATCH_WINDOWS = 256
 CACHED_WORDS = 1_000_000
+# Longer words are rare and not worth remembering.
+CACHED_CHARS = 40
+# A word of one token, set between others to tell their tokens apart.
+BETWEEN = "|"
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = f"{PIECES}, sequence_id long, offset long"
@@ -44,23 +49,46 @@ PACKED = f"{PIECES}, sequence_id long, offset long"
 
 class WordTokens:
     """Token ids, as little-endian 32-bit integers, of texts whose tokenizer
-    never joins anything across a space or line feed; words are remembered."""
+    ignores case and never joins anything across a space or line feed; words are
+    remembered, and new ones are encoded together."""
 
     def __init__(self, path: str):
+        # Spark already runs one worker for each core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.between = self.ids([BETWEEN])[0][0]
         self.known: dict[str, bytes] = {}
 
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: list[str]) -> None:
+        apart = [w for w in words if BETWEEN in w]
+        together = [w for w in words if BETWEEN not in w]
+        for word, ids in zip(apart, self.ids(apart), strict=True):
+            self.known[word] = np.array(ids, dtype="<u4").tobytes()
+        if together:
+            ids = np.array(self.ids([f" {BETWEEN} ".join(together)])[0], dtype="<u4")
+            ends = [*np.flatnonzero(ids == self.between).tolist(), len(ids)]
+            data, start = ids.tobytes(), 0
+            for word, end in zip(together, ends, strict=True):
+                self.known[word] = data[4 * start : 4 * end]
+                start = end + 1
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
+        # Lower case only where it cannot change how marks combine with letters.
+        split = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
+        if len(self.known) > CACHED_WORDS:
             self.known.clear()
-            new = list({w for words in split for w in words})
-        for word, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.asarray(e.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        new = list({w for words in split for w in words if w not in self.known})
+        self.learn(new)
+        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > CACHED_CHARS:
+                del self.known[word]
+        return out
 
 
 @lru_cache(maxsize=2)
