@@ -40,7 +40,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Three phrases of 13 words, 11 apart, make up a passage of 35.
 PHRASE, STEP = 13, 11
 PASSAGE = PHRASE + 2 * STEP
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 BLOCK_ROWS = 5_000
 WORDS_PER_GROUP = 4_000_000
 CACHED_WORDS = 1_000_000
@@ -144,16 +144,20 @@ class Block:
         n = int(self.ends[-1])
         if not len(passages.keys):
             return np.zeros(n, bool)
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-        first, second = passages.keys >> np.uint64(32), passages.keys & np.uint64(0xFFFFFFFF)
-        for passage in zip(first.tolist(), second.tolist(), passages.rest.tolist(), strict=True):
-            automaton.add_word(passage)
+        # A code is read as four letters: the automaton searches the branches of a node one by one, so they must be few.
+        letters = np.empty((len(passages.keys), 3), ">u4")
+        letters[:, 0], letters[:, 1] = passages.keys >> np.uint64(32), passages.keys & np.uint64(0xFFFFFFFF)
+        letters[:, 2] = passages.rest
+        patterns = letters.tobytes().decode("latin-1")
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for at in range(0, len(patterns), 12):
+            automaton.add_word(patterns[at : at + 12])
         automaton.make_automaton()
         changes = np.zeros(n + 1, np.int64)
         for offset in range(STEP):
-            stream = tuple(self.codes[offset::STEP].tolist())
-            last = np.array([end for end, _ in automaton.iter(stream)], np.int64)
-            starts = offset + STEP * (last - 2)
+            stream = self.codes[offset::STEP].astype(">u4").tobytes().decode("latin-1")
+            ends = np.array([end for end, _ in automaton.iter(stream)], np.int64) + 1
+            starts = offset + STEP * (ends[ends % 4 == 0] // 4 - 3)
             starts = starts[self.whole[starts]]
             changes[starts] += 1
             changes[starts + PASSAGE] -= 1
