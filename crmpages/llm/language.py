@@ -16,12 +16,12 @@ so repeated rows and ids each keep their own result.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +37,7 @@ MIN_COUNT = 3
 HASHES = 3
 SLOTS_PER_GROUP = 16
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 SPACE = 32
 # ASCII letters stay, other ASCII characters become spaces.
 ASCII = np.array([c if chr(c).isalpha() else SPACE for c in range(128)], dtype=np.uint64)

@@ -16,10 +16,10 @@ def corpus(spark):
 def test_texts_get_their_language(spark):
     known = language.learn(corpus(spark).union(documents(spark, [None, ENGLISH], lang=None)))
     assert known.languages == ["en", "de"]
-    texts = ["they walked with the friends", "und die Freunde gingen durch", None, "", "123 --- !", "漢字", "the town " * 20_000]
+    texts = ["they walked with the friends", "und die Freunde gingen durch", None, "", "123 --- !", "½ ② 123 ²", "漢字", "the town " * 20_000]
     rows = language.with_language(documents(spark, texts).selectExpr("*", "1 as score"), known).orderBy("doc_id").collect()
-    assert [r["lang_pred"] for r in rows] == ["en", "de", "und", "und", "und", "en", "en"]
-    assert all(0 <= r["score"] <= 1 for r in rows) and rows[0]["score"] > 0.6 and rows[5]["score"] == 0
+    assert [r["lang_pred"] for r in rows] == ["en", "de", "und", "und", "und", "und", "en", "en"]
+    assert all(0 <= r["score"] <= 1 for r in rows) and rows[0]["score"] > 0.6 and rows[6]["score"] == 0
 
 
 def test_filter_returns_every_language_of_a_group():
