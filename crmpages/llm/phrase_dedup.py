@@ -224,7 +224,8 @@ def recurring(keys: DataFrame, name: str) -> DataFrame:
         return pa.table([table.column("block"), table.column("bucket"), pa.array(bits, pa.binary())], ["block", "bucket", "recurs"])
 
     found = stored(keys.groupBy("bucket").applyInArrow(compare, ANSWER), name)
-    return found.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "recurs"))).alias(name))
+    bits = found.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "recurs"))).alias(name))
+    return bits.hint("merge")  # they grow with the corpus, so they are never broadcast
 
 
 def answered(keys: Keys, answers: list | None, buckets: int) -> Keys:
