@@ -21,47 +21,49 @@ have in common, and each gives its own row, whatever its id.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from itertools import chain, compress
+from itertools import compress
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmpages.llm.tables import read_table, stored
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Three phrases of 13 words, 11 apart, make up a passage of 35.
 PHRASE, STEP = 13, 11
 PASSAGE = PHRASE + 2 * STEP
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 BLOCK_ROWS = 5_000
 WORDS_PER_GROUP = 4_000_000
-CACHED_WORDS = 1_000_000
-# Longer words are rare and not worth remembering.
-CACHED_CHARS = 40
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Words hashed at a time, which bounds the arrays for very long texts.
+HASHED_WORDS = 200_000
+FACTOR, LETTER_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 BLOCK = "block long, words long, doc_ids array<long>, sizes array<long>, texts binary"
 KEYS = "block long, bucket long, keys binary, rest binary, twice binary"
 ANSWER = "block long, bucket long, recurs binary"
 
 
-class WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        number = xxhash.xxh3_64_intdigest(word)
-        if len(word) <= CACHED_CHARS:
-            self[word] = number
-        return number
-
-
-HASHES = WordHashes()
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit number for each word, from the bytes between its start and end."""
+    powers = np.multiply.accumulate(np.full((ends - starts).max(initial=0), LETTER_FACTOR))
+    out = np.zeros(len(starts), np.uint64)
+    for at in range(0, len(starts), HASHED_WORDS):
+        first, last = starts[at : at + HASHED_WORDS], ends[at : at + HASHED_WORDS]
+        sizes = last - first
+        begin = np.cumsum(sizes) - sizes
+        place = np.arange(sizes.sum()) - np.repeat(begin, sizes)
+        letters = data[place + np.repeat(first, sizes)].astype(np.uint64) + np.uint64(1)
+        out[at : at + HASHED_WORDS] = np.add.reduceat(letters * powers[place], begin)
+    out ^= out >> np.uint64(32)
+    out *= FACTOR
+    return out ^ out >> np.uint64(29)
 
 
 class Keys(NamedTuple):
@@ -96,19 +98,27 @@ def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def as_letters(codes: np.ndarray) -> str:
+    return codes.astype(">u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes().decode("latin-1")
+
+
 class Block:
     """The words of a block's documents in one row, with the hashes of phrases and passages."""
 
     def __init__(self, sizes: list[int], texts: bytes):
-        data = pa.decompress(texts, sum(sizes), "zstd", asbytes=True) if sum(sizes) else b""
-        ends = np.cumsum([0, *sizes])
-        self.documents = [WORD.findall(data[a:b].decode()) for a, b in zip(ends, ends[1:], strict=False)]
-        lengths = np.array([*map(len, self.documents)], np.int64)
-        self.ends = np.cumsum(lengths)
-        n = int(self.ends[-1])
-        if len(HASHES) > CACHED_WORDS:
-            HASHES.clear()
-        words = np.fromiter(map(HASHES.__getitem__, chain.from_iterable(self.documents)), np.uint64, n)
+        self.data = pa.decompress(texts, sum(sizes), "zstd", asbytes=True) if sum(sizes) else b""
+        self.bounds = np.cumsum([0, *sizes])
+        data = np.frombuffer(self.data, np.uint8)
+        space = SPACE[data]
+        before, after = np.ones(len(data) + 1, bool), np.ones(len(data) + 1, bool)
+        before[1:], after[:-1] = space, space
+        before[self.bounds] = after[self.bounds] = True  # texts end words, too
+        starts = np.flatnonzero(~space & before[:-1])
+        ends = np.flatnonzero(~space & after[1:]) + 1
+        self.ends = np.searchsorted(starts, self.bounds[1:])
+        lengths = self.lengths = np.diff(self.ends, prepend=0)
+        n = len(starts)
+        words = word_hashes(data, starts, ends)
         left = np.repeat(self.ends, lengths) - np.arange(n)
         self.whole = (left >= PASSAGE)[: max(n - PASSAGE + 1, 0)]  # passages within one document
         self.phrases = np.zeros(max(n - PHRASE + 1, 0), np.uint64)
@@ -120,6 +130,15 @@ class Block:
         else:
             self.smallest = np.zeros(len(self.whole), np.uint64)
 
+    def kept(self, keep: np.ndarray) -> list[str]:
+        """The words to keep of each document, joined by one space."""
+        out, start = [], 0
+        for a, b, end in zip(self.bounds, self.bounds[1:], self.ends, strict=False):
+            words, own = self.data[a:b].split(), keep[start:end]  # bytes are split at just the characters of SPACE
+            out.append(b" ".join(words if own.all() else compress(words, own.tolist())).decode())
+            start = end
+        return out
+
     def chosen_phrases(self) -> Keys:
         """The smallest phrases of all passages, each place once."""
         found = self.phrases[:0]
@@ -144,20 +163,19 @@ class Block:
         n = int(self.ends[-1])
         if not len(passages.keys):
             return np.zeros(n, bool)
-        # A code is read as four letters: the automaton searches the branches of a node one by one, so they must be few.
-        letters = np.empty((len(passages.keys), 3), ">u4")
-        letters[:, 0], letters[:, 1] = passages.keys >> np.uint64(32), passages.keys & np.uint64(0xFFFFFFFF)
-        letters[:, 2] = passages.rest
-        patterns = letters.tobytes().decode("latin-1")
+        # The automaton searches the branches of a node one by one, so they must be few:
+        # the leading 24 bits of a code are read as three letters, enough to tell apart the passages of one block.
+        codes = np.stack([passages.keys >> np.uint64(32), passages.keys & np.uint64(0xFFFFFFFF), passages.rest], axis=1)
+        patterns = as_letters(codes.ravel())
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for at in range(0, len(patterns), 12):
-            automaton.add_word(patterns[at : at + 12])
+        for at in range(0, len(patterns), 9):
+            automaton.add_word(patterns[at : at + 9])
         automaton.make_automaton()
         changes = np.zeros(n + 1, np.int64)
         for offset in range(STEP):
-            stream = self.codes[offset::STEP].astype(">u4").tobytes().decode("latin-1")
+            stream = as_letters(self.codes[offset::STEP])
             ends = np.array([end for end, _ in automaton.iter(stream)], np.int64) + 1
-            starts = offset + STEP * (ends[ends % 4 == 0] // 4 - 3)
+            starts = offset + STEP * (ends[ends % 3 == 0] // 3 - 3)
             starts = starts[self.whole[starts]]
             changes[starts] += 1
             changes[starts + PASSAGE] -= 1
@@ -259,13 +277,11 @@ def without_passages(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
         for row in rows_of(batches):
             block, keys = candidates(row)
             keep = ~block.covered(answered(keys, row["passages"], buckets))
-            starts = [0, *block.ends.tolist()]
-            kept = [keep[a:b] for a, b in zip(starts, starts[1:], strict=False)]
-            texts = [" ".join(compress(d, k.tolist())) for d, k in zip(block.documents, kept, strict=True)]
-            n_words, n_removed = [*map(len, block.documents)], [int((~k).sum()) for k in kept]
+            texts, n_words = block.kept(keep), block.lengths
+            removed = np.diff(np.concatenate([[0], np.cumsum(~keep)])[block.ends], prepend=0)
             for at in range(0, len(texts), 500):
                 part = slice(at, at + 500)
-                arrays = [pa.array(c[part], pa.int64()) for c in (row["doc_ids"], n_words, n_removed)]
+                arrays = [pa.array(c[part], pa.int64()) for c in (row["doc_ids"], n_words, removed)]
                 yield pa.RecordBatch.from_arrays([*arrays, pa.array(texts[part], pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
     blocks = blocks.drop("words")
