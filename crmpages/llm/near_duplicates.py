@@ -4,20 +4,20 @@ A text's set of word shingles is summed up by a signature of minima of random
 hashes.  Three minima at a time form one coordinate, and every document is
 posted under each of its coordinate-value pairs.  Only documents under the same
 pair are compared: their agreeing minima are counted, and pairs with too few are
-dropped.  A pair that meets under several coordinates is counted only under the
-first, and within a posting list, documents already joined by much the same
-signatures are skipped.  What remains is confirmed on the full sets, and the
-confirmed links form the groups.  Where such a signature deceived, the lists
-concerned are compared again, skipping confirmed groups only.
+dropped.  Of the others, each posting list gives a spanning forest, so a group
+of any size yields no more pairs than it has postings.  These pairs are confirmed
+on the full sets, and the confirmed links form groups.  Where a refuted pair tore
+a tree of the forest, the tree's documents are compared by full sets, unless
+already in one group or met under an earlier coordinate.
 
 Documents with equal sets are represented by one of them.  Posting lists of any
 length are compared whole, in blocks, so no candidate is left out.  A link at
 exactly the threshold is missed with a probability of about one in 10,000, more
 similar ones far more rarely.
 
-Texts without words, and null, have empty sets and stay alone.  Rows with the
-same id count as one document, which any of their texts may link; each row gets
-its own result row.
+Texts without words, and null, have empty sets and stay alone, as do rows whose
+id is null.  Different texts with the same id count as linked; each row gets its
+own result row.
 """
 
 from __future__ import annotations
@@ -29,10 +29,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmpages.llm.tables import read_table, small_batches, stored
+from crmpages.llm.tables import ROW, packed, read_table, small_batches, stored, unpacked
 from crmpages.operators.components import component_roots
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -44,11 +44,11 @@ MINIMA_EACH = 3
 SIGNATURE = 128
 # Standard deviations that the agreement of a pair at the threshold may fall short.
 SLACK = 4.0
-# Minima that agree in pairs taken for links, at first, when others are skipped.
-MUCH_THE_SAME = 112
 BLOCK = 4_096
 # Rows that one task compares at a time, made up of whole posting lists or blocks.
 TASK_ROWS = 20_000
+# Shingles of the full sets that one task compares at a time (8 bytes each).
+TASK_SHINGLES = 8_000_000
 # Ids of documents to confirm are sent to all executors only up to this many.
 MAX_SENT_IDS = 1_000_000
 
@@ -80,15 +80,21 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def identity_of(shingles: bytes) -> bytes:
+    """What tells different sets apart."""
+    return hashlib.blake2b(shingles, digest_size=16).digest()
+
+
 def sets_of(docs: DataFrame, words_each: int) -> DataFrame:
-    """``doc_id`` and ``shingles`` (64-bit integers as bytes) of every row."""
+    """``identity`` and ``shingles`` (64-bit integers as bytes) of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            sets = [shingle_set(t, words_each).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+            sets = [shingle_set(t, words_each).tobytes() for t in batch.column(0).to_pylist()]
+            columns = [pa.array([identity_of(s) for s in sets], pa.binary()), pa.array(sets, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["identity", "shingles"])
 
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, "doc_id long, shingles binary")
+    return docs.select(F.col("text").cast("string")).mapInArrow(run, "identity binary, shingles binary")
 
 
 def summaries(docs: DataFrame, words_each: int) -> DataFrame:
@@ -108,7 +114,7 @@ def summaries(docs: DataFrame, words_each: int) -> DataFrame:
                 brief += (minima * MULTIPLY[0] >> np.uint64(56)).astype(np.uint8).tobytes()
                 rows.append((len(shingles), shingles.tobytes(), values.astype(np.int64), brief))
             sizes, sets, values, briefs = zip(*rows, strict=True)
-            identity = [hashlib.blake2b(s, digest_size=16).digest() for s in sets]
+            identity = [identity_of(s) for s in sets]
             columns = [pa.array(sizes, pa.int64()), pa.array(identity, pa.binary()), pa.array(list(values), pa.list_(pa.int64())), pa.array(briefs, pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "size", "identity", "values", "brief"])
 
@@ -116,127 +122,244 @@ def summaries(docs: DataFrame, words_each: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, size long, identity binary, values array<long>, brief binary")
 
 
-def pairs_in_list(part: dict[str, np.ndarray], similarity: float, sure: int) -> list[tuple[int, int, bool]]:
-    """Candidate pairs of one posting list, or of two blocks of a long one, and whether they are taken for links."""
-    ids, sizes, blocks, joined = (part[c] for c in ("doc_id", "size", "block", "root"))
-    two_blocks, coordinate, joined = blocks.min() != blocks.max(), part["coordinate"][0], joined.copy()
-    briefs = np.frombuffer(b"".join(part["brief"]), dtype=np.uint8).reshape(len(ids), 4 * COORDINATES + SIGNATURE)
-    values = briefs[:, : 4 * coordinate].copy().view("<u4")
-    briefs = briefs[:, 4 * COORDINATES :]
-    least = SIGNATURE * similarity - SLACK * np.sqrt(SIGNATURE * similarity * (1 - similarity))
-    found = []
+class Signatures:
+    """The documents of one part of a posting list, compared by size and signature."""
+
+    def __init__(self, part: dict[str, np.ndarray], similarity: float):
+        self.sizes, self.blocks, self.similarity = part["size"], part["block"], similarity
+        self.two_blocks = self.blocks.min() != self.blocks.max()
+        briefs = np.frombuffer(b"".join(part["brief"]), dtype=np.uint8).reshape(len(self.sizes), 4 * COORDINATES + SIGNATURE)
+        self.values = briefs[:, : 4 * part["coordinate"][0]].copy().view("<u4")
+        self.minima = briefs[:, 4 * COORDINATES :]
+        self.least = SIGNATURE * similarity - SLACK * np.sqrt(SIGNATURE * similarity * (1 - similarity))
+
+    def agreeing(self, i: int, others: np.ndarray) -> np.ndarray:
+        """How many minima ``others`` share with document ``i``; 0 where too few, or where the two meet elsewhere."""
+        sizes = self.sizes[others]
+        fits = np.minimum(self.sizes[i], sizes) >= self.similarity * np.maximum(self.sizes[i], sizes) - 1e-9
+        if self.two_blocks:
+            fits &= self.blocks[others] != self.blocks[i]
+        out = np.zeros(len(others), dtype=np.int64)
+        out[fits] = (self.minima[others[fits]] == self.minima[i]).sum(axis=1)
+        out[out < self.least] = 0
+        return out
+
+    def met_before(self, i: int, others: np.ndarray) -> np.ndarray:
+        """Whether ``others`` meet document ``i`` under an earlier coordinate, too."""
+        return (self.values[others] == self.values[i]).any(axis=1)
+
+
+def forest(part: dict[str, np.ndarray], similarity: float) -> list[tuple[int, int, int, bool]]:
+    """Tree, two ends, and whether known to be joined, of the edges of a spanning forest of candidate pairs.
+
+    Trees grow by the pair whose signatures agree best, which most likely is a link.
+    """
+    ids, roots, signatures = part["node"], part["root"], Signatures(part, similarity)
+    best, source = np.zeros(len(ids), dtype=np.int64), np.zeros(len(ids), dtype=np.int64)
+    left, i, tree, found = np.arange(1, len(ids)), 0, 0, []
+    while len(left):
+        agreeing = np.where(roots[left] == roots[i], SIGNATURE + 1, signatures.agreeing(i, left))
+        better = agreeing > best[left]
+        best[left[better]], source[left[better]] = agreeing[better], i
+        i = left[best[left].argmax()]
+        if best[i]:
+            found.append((ids[tree], ids[source[i]], ids[i], bool(best[i] > SIGNATURE)))
+        else:
+            tree = i
+        left = left[left != i]
+    return found
+
+
+def links_in_tree(part: dict[str, np.ndarray], similarity: float) -> list[tuple[int, int]]:
+    """Links, by full sets, that join all of a tree's documents which links can join."""
+    ids, sizes, joined, signatures = part["node"], part["size"], part["root"].copy(), Signatures(part, similarity)
+    sets = [np.frombuffer(s, dtype=np.uint64) for s in part["shingles"]]
+    percent, found = round(100 * similarity), []
     for i in range(len(ids) - 1):
-        fits = np.minimum(sizes[i], sizes[i + 1 :]) >= similarity * np.maximum(sizes[i], sizes[i + 1 :]) - 1e-9
-        fits &= joined[i + 1 :] != joined[i]
-        if two_blocks:
-            fits &= blocks[i + 1 :] != blocks[i]
-        rest = np.flatnonzero(fits) + i + 1
-        agreeing = (briefs[rest] == briefs[i]).sum(axis=1)
-        rest, agreeing = rest[agreeing >= least], agreeing[agreeing >= least]
-        # The surest first, so that they spare the others.
-        for k in np.argsort(-agreeing, kind="stable"):
-            j, link = rest[k], bool(agreeing[k] >= sure)
-            if joined[j] != joined[i]:
-                # Pairs that also meet under an earlier coordinate were found there.
-                if not (values[j] == values[i]).any():
-                    found.append((ids[i], ids[j], link))
-                if link:
+        rest = np.flatnonzero(joined[i + 1 :] != joined[i]) + i + 1
+        agreeing = signatures.agreeing(i, rest)
+        rest = rest[np.argsort(-agreeing, kind="stable")][: np.count_nonzero(agreeing)]
+        rest = rest[~signatures.met_before(i, rest)]
+        while len(rest):
+            # The best agreeing first, so that they spare the others.
+            now, rest = rest[:32], rest[32:]
+            values = np.concatenate([sets[j] for j in now])
+            places = np.minimum(np.searchsorted(sets[i], values), len(sets[i]) - 1)
+            both = np.add.reduceat(sets[i][places] == values, np.cumsum([0, *sizes[now[:-1]]]), dtype=np.int64)
+            for j in now[100 * both >= percent * (sizes[i] + sizes[now] - both)]:
+                if joined[j] != joined[i]:
+                    found.append((ids[i], ids[j]))
                     joined[joined == joined[j]] = joined[i]
+            rest = rest[joined[rest] != joined[i]]
     return found
 
 
-def pairs_in_lists(part: pd.DataFrame, similarity: float, sure: int) -> pd.DataFrame:
-    part = part.sort_values(["value", "low", "high", "doc_id"], ignore_index=True)
-    columns = {c: part[c].to_numpy() for c in part.columns}
-    new = np.any([np.diff(columns[c]) != 0 for c in ("value", "low", "high")], axis=0)
-    edges = [0, *(np.flatnonzero(new) + 1), len(part)]
-    found = []
+def each_part(rows: pd.DataFrame, keys: list[str]) -> Iterator[tuple[tuple, dict[str, np.ndarray]]]:
+    """The rows of each combination of ``keys``, by column."""
+    rows = rows.sort_values([*keys, "node"], ignore_index=True)
+    columns = {c: rows[c].to_numpy() for c in rows.columns}
+    new = np.any([np.diff(columns[k]) != 0 for k in keys], axis=0)
+    edges = [0, *(np.flatnonzero(new) + 1), len(rows)]
     for start, end in zip(edges, edges[1:], strict=False):
-        found += pairs_in_list({c: v[start:end] for c, v in columns.items()}, similarity, sure)
-    found = list(zip(*found, strict=True)) or [[], [], []]
-    return pd.DataFrame({"a": found[0], "b": found[1], "sure": found[2]}).astype({"a": "int64", "b": "int64", "sure": bool})
+        yield tuple(columns[k][start] for k in keys), {c: v[start:end] for c, v in columns.items()}
+
+
+def in_blocks(df: DataFrame, n_blocks: Column) -> DataFrame:
+    """``df`` with each row in a ``block``, repeated so that every two blocks (``low``, ``high``) meet."""
+    df = df.withColumn("n_blocks", n_blocks.cast("int"))
+    df = df.withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
+    df = df.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    return df.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("n_blocks", "other")
 
 
-def postings(documents: DataFrame) -> DataFrame:
-    """``value``, ``coordinate`` and ``doc_id`` of every posting that shares its list, and the list's length ``n``."""
-    posted = documents.select("doc_id", F.posexplode("values").alias("coordinate", "value"))
+def postings(nodes: DataFrame) -> DataFrame:
+    """``value``, ``coordinate`` and ``node`` of every posting that shares its list, and the list's length ``n``."""
+    posted = nodes.select("node", F.posexplode("values").alias("coordinate", "value"))
     lengths = posted.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     return stored(posted.join(lengths, "value"), "duplicate-postings")
 
 
-def candidates(lists: DataFrame, documents: DataFrame, similarity: float, sure: int = MUCH_THE_SAME) -> DataFrame:
-    """Pairs of ``documents`` whose signatures agree often enough; those with one ``root`` are skipped."""
-    # A long list becomes blocks, and every two blocks meet in a group of their own.
-    df = lists.withColumn("n_blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-    df = df.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).cast("int"))
-    df = df.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    df = df.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("n", "n_blocks", "other")
-    tasks = lists.count() // TASK_ROWS + 1
-    df = df.join(documents.select("doc_id", "root", "size", "brief"), "doc_id")
-    df = df.withColumn("task", F.pmod(F.xxhash64("value", "low", "high"), F.lit(tasks)))
-    return df.groupBy("task").applyInPandas(
-        lambda part: pairs_in_lists(part, similarity, sure), "a long, b long, sure boolean"
-    )
+def with_roots(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
+    """``nodes`` with the ``root`` of the group that ``links`` put them in."""
+    if links is None:
+        return nodes.withColumn("root", F.col("node"))
+    return nodes.join(component_roots(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def candidates(parts: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """The edges of a spanning forest for each part of a posting list."""
+    keys = ["value", "coordinate", "low", "high"]
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [(*key, *edge) for key, part in each_part(rows, keys) for edge in forest(part, similarity)]
+        return pd.DataFrame(found, columns=[*keys, "tree", "a", "b", "known"])
+
+    tasks = parts.count() // TASK_ROWS + 1
+    df = parts.join(nodes.select("node", "root", "size", "brief"), "node")
+    df = df.withColumn("task", F.pmod(F.xxhash64(*keys), F.lit(tasks)))
+    schema = "value long, coordinate int, low int, high int, tree long, a long, b long, known boolean"
+    return stored(df.groupBy("task").applyInPandas(run, schema), "duplicate-candidates")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words_each: int, similarity: float) -> DataFrame:
-    """The pairs, with ``linked``: whether their full sets are similar enough."""
+def confirmed(edges: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The distinct pairs among ``edges``, with ``linked``: whether their full sets are similar enough."""
     percent = round(100 * similarity)
-    ids = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "duplicate-ids")
-    ids = F.broadcast(ids) if ids.count() <= MAX_SENT_IDS else ids
-    sets = sets_of(docs.join(ids, "doc_id", "left_semi"), words_each)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             linked = []
-            for a, b in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True):
+            for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 linked.append(100 * both >= percent * (len(a) + len(b) - both))
-            columns = [*batch.columns[:3], pa.array(linked, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "sure", "linked"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
-    both = pairs.join(sets.withColumnsRenamed({"doc_id": "a", "shingles": "set_a"}), "a")
-    both = both.join(sets.withColumnsRenamed({"doc_id": "b", "shingles": "set_b"}), "b")
-    checked = both.select("a", "b", "sure", "set_a", "set_b").mapInArrow(check, "a long, b long, sure boolean, linked boolean")
+    pairs = edges.where("not known").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "set_a"}), "a")
+    pairs = pairs.join(sets.withColumnsRenamed({"node": "b", "shingles": "set_b"}), "b")
+    checked = pairs.select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long, linked boolean")
     return stored(checked, "duplicate-links")
 
 
+def torn_trees(edges: DataFrame, checked: DataFrame) -> DataFrame:
+    """``node`` and tree of the documents in trees that a refuted pair tore, unless it was the whole tree."""
+    tree = ["value", "coordinate", "low", "high", "tree"]
+    refuted = checked.where("not linked").select("a", "b")
+    cut = edges.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")}).where("not known").join(refuted, ["a", "b"])
+    cut = cut.select(*tree).distinct()
+    whole = edges.join(cut, tree)
+    members = whole.select(*tree, F.explode(F.array("a", "b")).alias("node")).distinct()
+    large = members.groupBy(*tree).agg(F.count("*").alias("n")).where("n > 2").drop("n")
+    members = members.join(large, tree).select(F.xxhash64(*tree).alias("tree"), "coordinate", "node")
+    return stored(members, "duplicate-trees")
+
+
+def links_left(members: DataFrame, nodes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The links that torn trees still hold between documents of different roots."""
+    keys = ["tree", "low", "high"]
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [link for _, part in each_part(rows, keys) for link in links_in_tree(part, similarity)]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    members = members.join(nodes.select("node", "root", "size", "brief"), "node")
+    weights = members.groupBy("tree").agg(F.sum("size").alias("weight"), F.countDistinct("root").alias("n_roots"))
+    members = in_blocks(members.join(weights.where("n_roots > 1"), "tree"), F.ceil(F.col("weight") / TASK_SHINGLES))
+    members = stored(members.drop("weight", "n_roots"), "duplicate-members")
+    tasks = (members.agg(F.sum("size")).first()[0] or 0) // TASK_SHINGLES + 1
+    df = members.join(sets, "node").withColumn("task", F.pmod(F.xxhash64(*keys), F.lit(tasks)))
+    return stored(df.groupBy("task").applyInPandas(run, "a long, b long"), "duplicate-links")
+
+
+def distinct_sets(found: DataFrame) -> DataFrame:
+    """One ``node`` for all documents with an equal set, and ``first``, the smallest id among them."""
+    same = [F.first(c).alias(c) for c in ("size", "values", "brief")]
+    nodes = found.groupBy("identity").agg(F.min("doc_id").alias("first"), *same)
+    return stored(nodes.withColumn("node", F.monotonically_increasing_id()), "duplicate-nodes")
+
+
+def full_sets(docs: DataFrame, nodes: DataFrame, words_each: int) -> DataFrame:
+    """``node`` and ``shingles`` of ``nodes``, whose texts are read again."""
+    ids = nodes.select(F.col("first").alias("doc_id")).distinct()
+    ids = F.broadcast(ids) if nodes.count() <= MAX_SENT_IDS else ids
+    sets = sets_of(docs.join(ids, "doc_id", "left_semi"), words_each)
+    return stored(sets.join(nodes.select("identity", "node"), "identity").select("node", "shingles").dropDuplicates(["node"]), "duplicate-sets")
+
+
 def grouped(docs: DataFrame, words_each: int = 5, similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of its group, of every row."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     found = stored(summaries(docs, words_each), "duplicate-signatures")
-    # One document stands for all with its set.
     full = found.where("size > 0 and doc_id is not null")
-    first = full.groupBy("identity").agg(F.min("doc_id").alias("first"))
-    equal = full.select("doc_id", "identity").join(first, "identity").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    standing = full.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    standing = standing.withColumn("root", F.col("doc_id"))
-
-    lists = postings(standing)
-    pairs = stored(candidates(lists, standing, similarity), "duplicate-candidates")
-    checked = confirmed(pairs, docs, words_each, similarity)
-    links = checked.where("linked").select("a", "b").union(equal.where("a <> b"))
-    roots = component_roots(links).withColumnRenamed("node", "doc_id")
-
-    deceived = checked.where("sure and not linked")
-    if not deceived.isEmpty():
-        ends = deceived.select(F.col("a").alias("doc_id")).union(deceived.select("b")).distinct()
-        lists = lists.join(lists.join(ends, "doc_id").select("value").distinct(), "value", "left_semi")
-        standing = standing.drop("root").join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-        pairs = stored(candidates(lists, standing, similarity, sure=SIGNATURE + 1), "duplicate-candidates")
-        more = confirmed(pairs, docs, words_each, similarity).where("linked").select("a", "b")
-        roots = component_roots(links.union(more)).withColumnRenamed("node", "doc_id")
-    df = found.select("doc_id", "size").join(roots, "doc_id", "left")
-    return df.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id"))
+    nodes = distinct_sets(full)
+    rows = stored(full.select("doc_id", "size", "identity").join(nodes.select("identity", "node", "first"), "identity").drop("identity"), "duplicate-rows")
+    several = rows.groupBy("doc_id").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b <> last")
+    links = stored(rows.join(several, "doc_id").select(F.col("node").alias("a"), "b").distinct(), "duplicate-links")
+
+    lists = postings(nodes)
+    sharing = stored(nodes.join(lists.select("node").distinct(), "node", "left_semi"), "duplicate-sharing")
+    sets = full_sets(docs, sharing, words_each)
+    # Within blocks first, so that blocks of a long list meet with most of their documents joined.
+    parts = in_blocks(lists, F.ceil(F.col("n") / BLOCK)).select("value", "node", "coordinate", "block", "low", "high")
+    edges = candidates(parts.where("low = high"), with_roots(sharing, None), similarity)
+    checked = confirmed(edges, sets, similarity)
+    links = links.union(checked.where("linked").select("a", "b"))
+    across = parts.where("low < high")
+    if not across.isEmpty():
+        more = candidates(across, with_roots(sharing, links), similarity)
+        more_checked = confirmed(more, sets, similarity)
+        edges, checked = edges.union(more), checked.union(more_checked)
+        links = links.union(more_checked.where("linked").select("a", "b"))
+    torn = torn_trees(edges, checked)
+    if not torn.isEmpty():
+        links = links.union(links_left(torn, with_roots(sharing, links), sets, similarity))
+
+    joined = component_roots(links).join(nodes.select("node", "first"), "node")
+    least = joined.groupBy("root").agg(F.min("first").alias("least"))
+    joined = joined.join(least, "root").select("node", "least")
+    alone = found.where("size = 0 or doc_id is null").select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+    rows = rows.join(joined, "node", "left")
+    return rows.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("least", "first").alias("component_id")).union(alone)
 
 
 def deduplicated(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document left of each group."""
-    others = grouped(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("other")).distinct()
-    others = stored(others, "duplicate-others")
-    others = F.broadcast(others) if others.count() <= MAX_SENT_IDS else others
-    return docs.join(others, docs["doc_id"] == others["other"], "left_anti")
+    """``docs`` with one row left of each group; rows without words all stay.
+
+    Rows without an id take part, too: those with equal texts count as one document.
+    """
+    key = F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(docs["text"].cast("string")))
+    keyed = packed(docs, key.alias("doc_id"), docs["text"].cast("string").alias("text"))
+    wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    groups = grouped(keyed).where("n_shingles > 0").groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.first(F.col("doc_id") != F.col("component_id")).alias("spare")
+    )
+    groups = stored(groups.where("spare or n > 1"), "duplicate-others")
+    groups = F.broadcast(groups) if groups.count() <= MAX_SENT_IDS else groups
+    left = keyed.withColumn("wordless", wordless).join(groups, "doc_id", "left")
+    left = left.where("wordless or spare is null or not spare")
+    repeated = ~F.col("wordless") & F.coalesce(F.col("n") > 1, F.lit(False))
+    one = left.where(repeated).groupBy("doc_id").agg(F.min_by(ROW, F.xxhash64("text")).alias(ROW))
+    return unpacked(left.where(~repeated).select(ROW).union(one.select(ROW)))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

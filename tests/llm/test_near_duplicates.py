@@ -47,11 +47,40 @@ def test_same_groups_as_comparing_everything(spark, monkeypatch):
         assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == plain(texts, words_each)
 
 
-def test_one_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
     docs = documents(spark, [text, text + " more", None, None, "other text"])
     left = near_duplicates.deduplicated(docs)
     assert left.columns == docs.columns
     assert sorted(r["doc_id"] for r in left.collect()) == [0, 2, 3, 4]
-    assert near_duplicates.deduplicated(docs.union(docs.selectExpr("null", "text", "lang", "source", "n_chars"))).count() == 9
+    # Repeated rows and rows without an id count as copies; rows without words all stay.
+    without_id = docs.selectExpr("cast(null as long)", "text", "lang", "source", "n_chars")
+    left = near_duplicates.deduplicated(docs.union(docs).union(without_id).union(without_id)).collect()
+    assert len([r for r in left if r["text"] is None]) == 8
+    assert len([r for r in left if r["text"] and r["text"].startswith("w0")]) == 1
+    assert len([r for r in left if r["text"] == "other text"]) == 1
     assert near_duplicates.deduplicated(spark.createDataFrame([], DOCUMENT_SCHEMA)).count() == 0
+
+
+def test_different_texts_with_one_id_link_their_copies(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(60)) for c in "vw")
+    docs = spark.createDataFrame([(1, one + " x"), (5, one), (5, two), (5, None), (3, two + " x")], "doc_id long, text string")
+    rows = {(r["doc_id"], r["n_shingles"] > 0): r["component_id"] for r in near_duplicates.grouped(docs).collect()}
+    assert rows == {(1, True): 1, (5, True): 1, (3, True): 1, (5, False): 5}
+
+
+def test_pairs_to_confirm_do_not_grow_with_the_square_of_a_group(spark, monkeypatch):
+    confirmed, counts = near_duplicates.confirmed, []
+
+    def counted(*arguments):
+        pairs = confirmed(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "confirmed", counted)
+    rng = random.Random(7)
+    base = " ".join(f"v{i}" for i in range(150))
+    texts = [edited(rng, base, rng.random() * 0.12) for _ in range(400)]
+    rows = near_duplicates.grouped(documents(spark, texts), 2).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == plain(texts, 2)
+    assert sum(counts) < 400 * near_duplicates.COORDINATES
