@@ -9,9 +9,9 @@ language, less those expected by chance in a filter so full; the largest count
 decides.
 
 Null text, or text without any letter, is ``und``.  Of a text whose groups no
-language knows, the most frequent language is predicted with score 0.  At most
-64 languages are learned, the most frequent ones.  Rows are judged one by one,
-so repeated rows and ids each keep their own result.
+language knows, the most frequent language is predicted with score 0.  Every
+label is learned, and the filter grows with the letter groups of the sample.
+Rows are judged one by one, so repeated rows and ids each keep their own result.
 """
 
 from __future__ import annotations
@@ -22,23 +22,23 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmpages.llm.tables import read_table, small_batches
 
 UNKNOWN = "und"
-MAX_LANGUAGES = 64
 # About this many texts of each language are read for training.
 SAMPLE_TEXTS = 3_000
-# The filter holds the most frequent groups, at most this many.
-MAX_GROUPS = 200_000
+# Groups seen less often in the sample are left out of the filter.
 MIN_COUNT = 3
 HASHES = 3
 SLOTS_PER_GROUP = 16
 
 LETTER = regex.compile(r"\p{L}")
 SPACE = 32
+# Languages that one word of a slot's mask has bits for.
+WORD_BITS = 64
 # ASCII letters stay, other ASCII characters become spaces.
 ASCII = np.array([c if chr(c).isalpha() else SPACE for c in range(128)], dtype=np.uint64)
 
@@ -67,12 +67,21 @@ def slots_of(groups: np.ndarray, n_slots: int) -> Iterator[np.ndarray]:
         yield (mixed >> np.uint64(21 * i) & np.uint64(n_slots - 1)).astype(np.int64)
 
 
-def filter_of(languages: list[str], groups: np.ndarray, masks: np.ndarray) -> LanguageFilter:
-    n_slots = 1 << max(10, (SLOTS_PER_GROUP * len(groups)).bit_length())
-    slots = np.zeros(min(n_slots, 1 << 21), dtype=np.uint64)
+def has_language(masks: np.ndarray, language: int) -> np.ndarray:
+    """Whether each mask has the bit of a language."""
+    return masks[:, language // WORD_BITS] >> np.uint64(language % WORD_BITS) & np.uint64(1) != 0
+
+
+def filter_of(languages: list[str], groups: np.ndarray, own: list[list[int]]) -> LanguageFilter:
+    """The filter in which each group has the bits of its ``own`` languages."""
+    masks = np.zeros((len(groups), len(languages) // WORD_BITS + 1), dtype=np.uint64)
+    for mask, numbers in zip(masks, own, strict=True):
+        for i in numbers:
+            mask[i // WORD_BITS] |= np.uint64(1 << i % WORD_BITS)
+    slots = np.zeros((1 << max(10, (SLOTS_PER_GROUP * len(groups) - 1).bit_length()), masks.shape[1]), dtype=np.uint64)
     for at in slots_of(groups, len(slots)):
         np.bitwise_or.at(slots, at, masks)
-    full = np.array([(slots >> np.uint64(i) & np.uint64(1)).mean() for i in range(len(languages))])
+    full = np.array([has_language(slots, i).mean() for i in range(len(languages))])
     return LanguageFilter(languages, slots, full**HASHES)
 
 
@@ -81,7 +90,7 @@ def predicted(text: str | None, known: LanguageFilter) -> tuple[str, float]:
         return UNKNOWN, 0.0
     groups = letter_groups(text)
     masks = np.bitwise_and.reduce([known.slots[at] for at in slots_of(groups, len(known.slots))])
-    hits = np.array([np.count_nonzero(masks & np.uint64(1 << i)) for i in range(len(known.languages))])
+    hits = np.array([np.count_nonzero(has_language(masks, i)) for i in range(len(known.languages))])
     counts = np.maximum(hits - len(groups) * known.chance, 0) / (1 - known.chance)
     best = int(counts.argmax())  # languages are in order of frequency
     return known.languages[best], float(counts[best] / max(counts.sum(), 1))
@@ -90,10 +99,10 @@ def predicted(text: str | None, known: LanguageFilter) -> tuple[str, float]:
 def learn(docs: DataFrame) -> LanguageFilter:
     """The filter for the labelled rows of ``docs`` (``text``, ``lang``)."""
     docs = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    frequent = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    frequent = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     languages = [r["lang"] for r in frequent]
     if not languages:
-        return filter_of([], np.zeros(0, np.uint64), np.zeros(0, np.uint64))
+        return filter_of([], np.zeros(0, np.uint64), [])
     numbered = [(r["lang"], i, r["count"]) for i, r in enumerate(frequent)]
     sizes = docs.sparkSession.createDataFrame(numbered, "lang string, language int, texts long")
     chosen = F.pmod(F.xxhash64("text"), F.col("texts")) < SAMPLE_TEXTS
@@ -111,19 +120,19 @@ def learn(docs: DataFrame) -> LanguageFilter:
 
     counts = sample.mapInArrow(count, "language int, letters long, n long")
     counts = counts.groupBy("language", "letters").agg(F.sum("n").alias("n"))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("language"))
-    by_group = counts.withColumn("share", share).groupBy("letters")
+    totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
+    by_group = counts.join(totals, "language").withColumn("share", F.col("n") / F.col("total")).groupBy("letters")
     known = by_group.agg(F.sum("n").alias("n"), F.collect_list(F.struct("language", "share")).alias("of"), F.max("share").alias("most"))
     own = F.filter("of", lambda x: x["share"] >= F.col("most") / 2)
-    known = known.where(F.col("n") >= MIN_COUNT).orderBy(F.desc("n"), "letters").limit(MAX_GROUPS)
+    known = known.where(F.col("n") >= MIN_COUNT)
     rows = known.select("letters", F.transform(own, lambda x: x["language"]).alias("own")).collect()
-    masks = np.array([sum(1 << i for i in r["own"]) for r in rows], dtype=np.uint64)
-    return filter_of(languages, np.array([r["letters"] for r in rows], dtype=np.int64).astype(np.uint64), masks)
+    letters = np.array([r["letters"] for r in rows], dtype=np.int64).astype(np.uint64)
+    return filter_of(languages, letters, [r["own"] for r in rows])
 
 
 def with_language(docs: DataFrame, known: LanguageFilter) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every row."""
-    # At most 16 MB, whatever the corpus.
+    # Bounded by the training sample, whatever the corpus.
     sent = docs.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,8 +24,8 @@ def test_texts_get_their_language(spark):
 
 def test_filter_returns_every_language_of_a_group():
     groups = np.arange(1, 2000, dtype=np.uint64) * np.uint64(7919)
-    masks = np.where(groups % 2 == 0, 3, 1).astype(np.uint64)
-    known = language.filter_of(["a", "b"], groups, masks)
+    masks = np.where(groups % 2 == 0, 3, 1).astype(np.uint64)[:, None]
+    known = language.filter_of(["a", "b"], groups, [[0, 1] if g % 2 == 0 else [0] for g in groups])
     found = np.bitwise_and.reduce([known.slots[at] for at in language.slots_of(groups, len(known.slots))])
     assert ((found & masks) == masks).all() and (found != masks).mean() < 0.05
 
@@ -34,3 +34,11 @@ def test_nothing_to_learn_from(spark):
     known = language.learn(spark.createDataFrame([], DOCUMENT_SCHEMA))
     assert language.with_language(documents(spark, ["text"]), known).first()["lang_pred"] == "und"
     assert language.with_language(spark.createDataFrame([], DOCUMENT_SCHEMA), known).count() == 0
+
+
+def test_any_number_of_languages(spark):
+    # Made-up languages, each with letters of its own.
+    texts = [" ".join(chr(0x4E00 + 40 * i + k) * 3 for k in range(30)) for i in range(70)]
+    docs = spark.createDataFrame([(t, f"l{i:02}") for i, t in enumerate(texts) for _ in range(3)], "text string, lang string")
+    known = language.learn(docs)
+    assert [language.predicted(t, known)[0] for t in texts] == [f"l{i:02}" for i in range(70)]
