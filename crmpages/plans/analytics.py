@@ -185,8 +185,10 @@ def won_lost_activity_profile(src: CrmSources, settings: ReportSettings = DEFAUL
     per_status = closed.groupBy("Status").agg(F.count(F.lit(1)).alias("opportunities"))
     labels = F.array(*[F.lit(v) for v in settings.type_labels.values()])
     grid = per_status.select("Status", "opportunities", F.explode(labels).alias("Type"))
-    feed = opportunity_feed_internal(src, settings).df.select(KEY, F.col("type").alias("Type"))
-    typed = feed.join(closed, KEY).groupBy("Status", "Type").agg(F.count(F.lit(1)).alias("n"))
+    feed = opportunity_feed_internal(src, settings).df.where(F.col("opp_state_code").isin(1, 2))
+    typed = feed.groupBy(
+        decode_or_code("opp_state_code", settings.status_labels).alias("Status"), F.col("type").alias("Type")
+    ).agg(F.count(F.lit(1)).alias("n"))
     return grid.join(typed, ["Status", "Type"], "left").select(
         "Status", "Type", "opportunities",
         (F.coalesce(F.col("n"), F.lit(0)).cast("double") / F.col("opportunities")).alias("avg_activities"),
@@ -238,7 +240,7 @@ FROM fi JOIN la ON la.k = fi.k AND la.rn = 1 WHERE fi.rn = 1
 
 def owner_cross_touches(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Activities by authors on opportunities owned by someone else."""
-    feed = opportunity_feed_internal(src, settings).df.select(
+    feed = opportunity_feed_internal(src, settings).named.select(
         KEY, blank_if_null("owner_name").alias("owner"), F.col("author").alias("created_by")
     )
     return (
@@ -558,7 +560,7 @@ def opportunity_feed_monthly_export(src: CrmSources, root: str, settings: Report
     """
     from crmpages.sinks.tables import publish_tables, read_published
 
-    feed = opportunity_feed_columns(opportunity_feed_internal(src, settings).df, settings)
+    feed = opportunity_feed_columns(opportunity_feed_internal(src, settings).named, settings)
     feed = feed.withColumn("year", F.year("created_on")).withColumn("month", F.month("created_on"))
     ordered = feed.orderBy(
         F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last(), "opportunity", "owner",

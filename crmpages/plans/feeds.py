@@ -15,6 +15,7 @@ and the raw fields the reports need; ``contact_activity_feed`` and
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,23 +81,28 @@ def hot_regarding_keys(src: CrmSources, settings: ReportSettings = DEFAULT_SETTI
     return src.memo[memo_key]
 
 
-def contact_entities(src: CrmSources) -> DataFrame:
-    """Eligible contacts with their header lookups, keyed by ``_key``."""
+def eligible_contacts(src: CrmSources) -> DataFrame:
+    """Contacts whose extension row names a lead source, keyed by ``_key``."""
     contacts = src.contacts.select(
         id_key("contact_id").alias(KEY), "full_name", "owner_id", "account_id", F.col("description").alias("contact_desc")
     )
     ext = src.contact_ext.where(F.col("lead_source_id").isNotNull()).select(
         id_key("contact_id").alias(KEY), "lead_source_id"
     )
-    e = contacts.join(ext, KEY, "inner")
+    return contacts.join(ext, KEY, "inner")
+
+
+def contact_entities(src: CrmSources) -> DataFrame:
+    """Eligible contacts with their header lookups."""
+    e = eligible_contacts(src)
     e = lookup(e, src.owners, "owner_id", "owner_id", "name", "owner_name")
     e = lookup(e, src.accounts, "account_id", "account_id", "name", "account_name")
     e = lookup(e, src.campaigns, "lead_source_id", "campaign_id", "name", "lead_source_name")
     return e.drop("owner_id", "account_id")
 
 
-def opportunity_entities(src: CrmSources) -> DataFrame:
-    """Eligible opportunities with their eight header lookups, keyed by ``_key``."""
+def eligible_opportunities(src: CrmSources) -> DataFrame:
+    """Opportunities that name a campaign and have an extension row, keyed by ``_key``."""
     opps = src.opportunities.where(F.col("campaign_id").isNotNull()).select(
         id_key("opportunity_id").alias(KEY),
         "name",
@@ -108,7 +114,12 @@ def opportunity_entities(src: CrmSources) -> DataFrame:
     ext = src.opportunity_ext.select(
         id_key("opportunity_id").alias(KEY), "primary_contact_id", "partner_id", "end_user_id", "inside_sales_id"
     )
-    e = opps.join(ext, KEY, "inner")
+    return opps.join(ext, KEY, "inner")
+
+
+def opportunity_entities(src: CrmSources) -> DataFrame:
+    """Eligible opportunities with their header lookups."""
+    e = eligible_opportunities(src)
     e = lookup(e, src.owners, "owner_id", "owner_id", "name", "owner_name")
     e = lookup(e, src.campaigns, "campaign_id", "campaign_id", "name", "lead_source_name")
     e = lookup(e, src.contacts, "primary_contact_id", "contact_id", "full_name", "primary_contact_name")
@@ -120,61 +131,73 @@ def opportunity_entities(src: CrmSources) -> DataFrame:
 
 @dataclass
 class Feed:
-    """An internal feed kept as parts (cold keys, then hot keys) so per-key
-    steps downstream reuse the join's partitioning."""
+    """The activities of one kind of entity, joined as late and as narrowly as
+    each job allows.
+
+    ``eligible`` holds the entities' own columns, ``entities`` adds the names
+    looked up for headers.  Jobs that only count or rank activities use ``parts``,
+    ``df`` or ``keys``, which run no lookup; ``named`` has the header names.
+    """
 
-    parts: list[DataFrame]
+    activities: DataFrame
+    eligible: DataFrame
     entities: DataFrame
     hot: dict[str, int]
     kind: str
-    keys_only: DataFrame | None = None
+    rows_per_task: int
+
+    def joined(self, entities: DataFrame, activities: DataFrame | None = None) -> list[DataFrame]:
+        """``activities`` (all qualifying ones if None) of ``entities``, as parts:
+        cold keys, then hot keys, so per-key steps reuse the join's partitioning."""
+        cold, hot_rows = split_hot(self.activities if activities is None else activities, KEY, self.hot)
+        parts = [cold.join(entities, KEY, "inner")]
+        if hot_rows is not None:
+            parts.append(spread_join(hot_rows, entities, KEY, self.hot, self.rows_per_task, "activity_id"))
+        # The cold join output is hash-partitioned on _key, so removing copies by
+        # (_key, activity_id) needs no further shuffle.
+        return [p.dropDuplicates([KEY, "activity_id"]) for p in parts]
+
+    @cached_property
+    def parts(self) -> list[DataFrame]:
+        return self.joined(self.eligible.select(KEY, *STATUS[self.kind]))
 
     @property
     def df(self) -> DataFrame:
         return union_all(self.parts)
 
+    @property
+    def named(self) -> DataFrame:
+        return union_all(self.joined(self.entities))
+
     @property
     def keys(self) -> DataFrame:
-        """(``_key``, ``activity_id``, ``reportable``) of every feed row,
-        joined to the eligibility keys only - no header lookups - for the
-        narrow profiling pass."""
-        return self.keys_only
+        """(``_key``, ``activity_id``, ``reportable``) of every feed row;
+        opportunities are reportable when they have a status."""
+        reportable = [F.col(c).isNotNull() for c in STATUS[self.kind]] or [F.lit(True)]
+        return self.df.select(KEY, "activity_id", reportable[0].alias("reportable"))
 
 
-def _decode(df: DataFrame, settings: ReportSettings) -> DataFrame:
-    return df.withColumn("type", decode_label("type_code", settings.type_labels, UNKNOWN_LABEL)).withColumn(
-        "state", decode_label("state_code", settings.state_labels, UNKNOWN_LABEL)
-    )
+# The entity's own columns that decide whether a report can hold its activities.
+STATUS = {"contact": [], "opportunity": ["opp_state_code"]}
 
 
-def _build(src: CrmSources, entities: DataFrame, kind: str, settings: ReportSettings, hot: dict[str, int] | None) -> Feed:
+def _build(src: CrmSources, eligible: DataFrame, entities: DataFrame, kind: str, settings: ReportSettings,
+           hot: dict[str, int] | None) -> Feed:
     if hot is None:
         hot = hot_regarding_keys(src, settings)
-    acts = qualifying_activities(src, settings)
-    cold, hot_rows = split_hot(acts, KEY, hot)
-    joined = [cold.join(entities, KEY, "inner")]
-    if hot_rows is not None:
-        joined.append(spread_join(hot_rows, entities, KEY, hot, settings.rows_per_task, "activity_id"))
-    # The cold join output is hash-partitioned on _key, so removing copies by
-    # (_key, activity_id) needs no further shuffle.
-    parts = [_decode(p.dropDuplicates([KEY, "activity_id"]), settings) for p in joined]
-    reportable = F.col("opp_state_code").isNotNull() if "opp_state_code" in entities.columns else F.lit(True)
-    eligible = entities.select(KEY, reportable.alias("reportable"))
-    narrow = acts.select(KEY, "activity_id")
-    cold_k, hot_k = split_hot(narrow, KEY, hot)
-    keyed = [cold_k.join(eligible, KEY, "inner")]
-    if hot_k is not None:
-        keyed.append(spread_join(hot_k, eligible, KEY, hot, settings.rows_per_task, "activity_id"))
-    keys_only = union_all([k.dropDuplicates([KEY, "activity_id"]) for k in keyed])
-    return Feed(parts, entities, hot, kind, keys_only)
+    acts = qualifying_activities(src, settings).withColumns({
+        "type": decode_label("type_code", settings.type_labels, UNKNOWN_LABEL),
+        "state": decode_label("state_code", settings.state_labels, UNKNOWN_LABEL),
+    })
+    return Feed(acts, eligible, entities, hot, kind, settings.rows_per_task)
 
 
 def contact_feed_internal(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS, hot=None) -> Feed:
-    return _build(src, contact_entities(src), "contact", settings, hot)
+    return _build(src, eligible_contacts(src), contact_entities(src), "contact", settings, hot)
 
 
 def opportunity_feed_internal(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS, hot=None) -> Feed:
-    return _build(src, opportunity_entities(src), "opportunity", settings, hot)
+    return _build(src, eligible_opportunities(src), opportunity_entities(src), "opportunity", settings, hot)
 
 
 def contact_feed_columns(df: DataFrame) -> DataFrame:
@@ -219,12 +242,12 @@ def opportunity_feed_columns(df: DataFrame, settings: ReportSettings = DEFAULT_S
 
 def contact_activity_feed(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Qualifying activities of campaign-sourced contacts, one row per activity."""
-    return contact_feed_columns(contact_feed_internal(src, settings).df)
+    return contact_feed_columns(contact_feed_internal(src, settings).named)
 
 
 def opportunity_activity_feed(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Qualifying activities of campaign-sourced opportunities, one row per activity."""
-    return opportunity_feed_columns(opportunity_feed_internal(src, settings).df, settings)
+    return opportunity_feed_columns(opportunity_feed_internal(src, settings).named, settings)
 
 
 def register_feed(df: DataFrame, name: str) -> DataFrame:

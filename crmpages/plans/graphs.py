@@ -70,7 +70,7 @@ def contact_account_components(src: CrmSources) -> DataFrame:
 def author_owner_edges(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Weighted edges Created By -> Owner from both feeds (names differ, both set)."""
     def pairs(feed):
-        return feed.df.select(F.col("author").alias("src"), blank_if_null("owner_name").alias("dst"))
+        return feed.named.select(F.col("author").alias("src"), blank_if_null("owner_name").alias("dst"))
 
     rows = pairs(contact_feed_internal(src, settings)).unionByName(pairs(opportunity_feed_internal(src, settings)))
     rows = rows.where((F.col("src") != "") & (F.col("dst") != "") & (F.col("src") != F.col("dst")))

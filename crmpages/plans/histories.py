@@ -159,13 +159,13 @@ SELECT activity_id, k AS contact_id, created_on, CAST(rn AS INTEGER) AS rank,
 def contact_inactive_entities(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Eligible contacts without any qualifying activity."""
     feed = contact_feed_internal(src, settings)
-    return without_match(feed.entities, feed.df, KEY).select(F.col(KEY).alias("contact_id"), "full_name")
+    return without_match(feed.eligible, feed.df, KEY).select(F.col(KEY).alias("contact_id"), "full_name")
 
 
 def opportunity_inactive_entities(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Eligible opportunities without any qualifying activity."""
     feed = opportunity_feed_internal(src, settings)
-    return without_match(feed.entities, feed.df, KEY).select(
+    return without_match(feed.eligible, feed.df, KEY).select(
         F.col(KEY).alias("opportunity_id"), "name", F.col("opp_state_code").alias("state_code")
     )
 

@@ -148,26 +148,29 @@ def backfill_header(spec: ReportSpec, settings: ReportSettings) -> list[Column]:
 
 @dataclass
 class Profile:
-    sizes: DataFrame
     longest: int | None
     paged_rows: int
     activities: int
     n_slots: int
 
 
-def history_sizes(feed_df: DataFrame) -> DataFrame:
-    """Qualifying activities per entity (``_key``, ``activities``)."""
-    return feed_df.groupBy(KEY).agg(F.count(F.lit(1)).alias("activities"))
+def history_sizes(keys: DataFrame) -> DataFrame:
+    """Qualifying activities per entity (``_key``, ``activities``), and whether it is ``reportable``."""
+    return keys.groupBy(KEY).agg(F.count(F.lit(1)).alias("activities"), F.bool_or("reportable").alias("reportable"))
 
 
 def profile(sizes: DataFrame, page_size: int) -> Profile:
+    """Counters of the entities that the report can hold; the slots suffice for all others too."""
+    shown = F.when(F.col("reportable"), F.col("activities"))
     row = sizes.agg(
-        F.max("activities").alias("longest"),
-        F.coalesce(F.sum(F.ceil(F.col("activities") / F.lit(page_size))), F.lit(0)).alias("paged_rows"),
-        F.coalesce(F.sum("activities"), F.lit(0)).alias("activities"),
+        F.max("activities").alias("longest_of_all"),
+        F.max(shown).alias("longest"),
+        F.coalesce(F.sum(F.ceil(shown / F.lit(page_size))), F.lit(0)).alias("paged_rows"),
+        F.coalesce(F.sum(shown), F.lit(0)).alias("activities"),
     ).collect()[0]
     longest = None if row["longest"] is None else int(row["longest"])
-    return Profile(sizes, longest, int(row["paged_rows"]), int(row["activities"]), min(longest or 0, page_size))
+    n_slots = min(row["longest_of_all"] or 0, page_size)
+    return Profile(longest, int(row["paged_rows"]), int(row["activities"]), n_slots)
 
 
 def _reportable(spec: ReportSpec, df: DataFrame) -> DataFrame:
@@ -190,7 +193,6 @@ class ReportBuild:
     quarantine: DataFrame | None
     feed: Feed
     profile: Profile
-    report_profile: Profile
     started: float = field(default_factory=time.time)
 
     @property
@@ -199,6 +201,7 @@ class ReportBuild:
 
 
 def _clean_slots(df: DataFrame, settings: ReportSettings) -> DataFrame:
+    """The slot values of activities.  Done before any shuffle, as scrubbed e-mail bodies are much smaller."""
     is_email = F.col("type_code") == F.lit(EMAIL_TYPE_CODE)
     return df.select(
         F.col(KEY),
@@ -235,15 +238,11 @@ def build_report(
     sizes = history_sizes(feed.keys)
     if n_slots is None:
         prof = profile(sizes, settings.page_size)
-        report_prof = prof if spec.kind == "contact" else profile(
-            history_sizes(feed.keys.where(F.col("reportable"))), settings.page_size)
     else:
         # A fixed slot count needs no profiling action; counters stay unknown.
-        prof = report_prof = Profile(sizes, None, -1, -1, n_slots)
+        prof = Profile(None, -1, -1, n_slots)
     n = prof.n_slots
-    kept = [_reportable(spec, p) for p in feed.parts]
-
-    cleaned = [_clean_slots(p, settings) for p in kept]
+    cleaned = feed.joined(_reportable(spec, feed.eligible).select(KEY), _clean_slots(feed.activities, settings))
     ranked = rank_feed_parts(feed, cleaned, "_ts", settings)
     page_spec = PageSpec(KEY, settings.page_size, n, carry_first=("_page_name",))
     pages = union_all([
@@ -265,8 +264,7 @@ def build_report(
         F.col("_slots"),
     )
 
-    used_keys = prof.sizes.select(KEY)
-    backfill_entities = entities.join(used_keys, KEY, "left_anti")
+    backfill_entities = entities.join(sizes.select(KEY), KEY, "left_anti")
     backfill = backfill_entities.select(
         *backfill_header(spec, settings),
         F.lit(None).cast("int").alias("range"),
@@ -284,7 +282,7 @@ def build_report(
         quarantine = feed.entities.where(F.col("opp_state_code").isNull()).select(
             F.col(KEY).alias("opportunity_id"), F.col("name").alias("opportunity"), F.lit("NULL status").alias("reason")
         )
-    return ReportBuild(spec, report, compact, backfill, quarantine, feed, prof, report_prof, started)
+    return ReportBuild(spec, report, compact, backfill, quarantine, feed, prof, started)
 
 
 def contact_activity_report(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -335,9 +333,9 @@ def summary_counts(spec: ReportSpec, src: CrmSources, settings: ReportSettings =
     """The four run counters from the narrow profiling pass alone."""
     started = time.time()
     feed = feed_for(spec, src, settings, hot)
-    prof = profile(history_sizes(feed.keys.where(F.col("reportable"))), settings.page_size)
-    entities = _reportable(spec, feed.entities)
-    inactive = entities.join(prof.sizes.select(KEY), KEY, "left_anti").count()
+    sizes = history_sizes(feed.keys)
+    prof = profile(sizes, settings.page_size)
+    inactive = _reportable(spec, feed.eligible).join(sizes.select(KEY), KEY, "left_anti").count()
     return SummaryCounts(
         spec.procedure, prof.paged_rows, prof.activities, prof.longest, int(inactive), elapsed_text(time.time() - started)
     )

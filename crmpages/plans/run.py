@@ -56,7 +56,7 @@ def activity_reports_run(src: CrmSources, root: str, settings: ReportSettings =
         counts = written.agg(
             F.count_if(F.col("range").isNotNull()).alias("paged"), F.count_if(F.col("range").isNull()).alias("inactive")
         ).first()
-        prof = builds[spec.kind].report_profile
+        prof = builds[spec.kind].profile
         rows.append((spec.procedure, int(counts["paged"]), prof.activities, prof.longest, int(counts["inactive"])))
     elapsed = elapsed_text(time.time() - started)
     return src.spark.createDataFrame(

@@ -52,3 +52,23 @@ def test_feed_scan_is_pruned_and_filtered(spark, sf001):
     scan = [line for line in text.splitlines() if "crm_activities" in line][0]
     assert "description" not in scan and "subject" not in scan
     assert "PushedFilters: [In(type_code" in scan
+
+
+@pytest.mark.parametrize("name", ["history_sizes", "slot_layout", "inactive_entities"])
+def test_counting_looks_up_no_header_names(spark, sf001, name):
+    for kind in ("contact", "opportunity"):
+        text = plan_text(getattr(jobs, f"{kind}_{name}")(spark, sf001))
+        assert "crm_campaigns" not in text and "crm_accounts" not in text
+
+
+def test_report_cleans_descriptions_before_the_first_shuffle(spark, sf001):
+    for kind in ("contact", "opportunity"):
+        lines = plan_text(getattr(jobs, f"{kind}_activity_report")(spark, sf001)).splitlines()
+        scans = [i for i, line in enumerate(lines) if "crm_activities" in line and "description" in line]
+        assert scans
+        for scan in scans:
+            # A plan lists each step above its input: go up from the scan.
+            for line in reversed(lines[:scan]):
+                if "regexp_replace" in line:
+                    break
+                assert "Exchange hashpartitioning" not in line, f"{kind}: raw descriptions are shuffled"
