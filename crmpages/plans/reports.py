@@ -370,7 +370,7 @@ def report_header_rows(spec: ReportSpec, src: CrmSources, settings: ReportSettin
     would hold them."""
     feed = feed_for(spec, src, settings)
     parts = [p.select(KEY, "activity_id", F.col("created_on").alias("_ts"),
-                      blank_if_null(clip("regarding_name", 300)).alias("_page_name")) for p in feed.parts]
+                      blank_if_null("regarding_name").alias("_page_name")) for p in feed.parts]
     if not keep_quarantined:
         parts = [_reportable(spec, p) for p in parts]
     ranked = union_all(rank_feed_parts(feed, parts, "_ts", settings))
@@ -507,7 +507,7 @@ def _violations_sql() -> str:
         bcols = ", ".join(f"{e} AS {h}" for e, h in zip(back, spec.header_names))
         parts.append(f"""
 , {tag}_first AS (SELECT k, nm FROM (
-      SELECT k, coalesce(substr(regarding_name, 1, 300), '') AS nm,
+      SELECT k, coalesce(regarding_name, '') AS nm,
              row_number() OVER (PARTITION BY k ORDER BY created_on DESC NULLS LAST, activity_id) AS rn FROM {feed})
     WHERE (rn - 1) % 50 = 0),
 {tag}_rows AS (SELECT {cols} FROM {tag}_first f JOIN {ent} e ON e.k = f.k

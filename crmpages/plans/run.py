@@ -1,10 +1,10 @@
 """The report run: build both wide reports from the raw tables, validate
 them, publish them together and return both run summaries.
 
-Both tables are written as new versions and committed in one step after
-validation, so readers never see a half-written report or a pair of reports
-from different runs, and a rerun after a stop simply writes and commits a
-fresh pair (see ``crmpages.sinks.tables``).
+Nothing is written unless both reports keep their column rules.  Both tables
+are then written as new versions and committed in one step, so readers never see
+a half-written report or a pair of reports from different runs, and a rerun
+after a stop simply writes and commits a fresh pair (see ``crmpages.sinks.tables``).
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from crmpages.config import DEFAULT_SETTINGS, ReportSettings
 from crmpages.plans.reports import (
     CONTACT_REPORT,
     OPPORTUNITY_REPORT,
+    ReportBuild,
     ReportSpec,
     build_report,
     elapsed_text,
@@ -31,14 +32,16 @@ QUARANTINE_TABLE = "opportunity_report_quarantine"
 
 
 class ReportValidationError(ValueError):
-    """A report would break its column rules; nothing was committed."""
+    """A report would break its column rules; nothing was written."""
 
 
-def _validate(written: dict[str, DataFrame]) -> None:
+def validate(builds: dict[str, ReportBuild]) -> None:
+    """Refuses reports with a required header value missing or a value too long.
+    Reads headers only: the slots are pruned from the plan."""
     problems = []
     for spec in (CONTACT_REPORT, OPPORTUNITY_REPORT):
-        df = written[REPORT_TABLES[spec.kind]].select(*spec.header_names)
-        bad = header_violations(df, spec).where((F.col("nulls") > 0) | (F.col("over_width") > 0)).collect()
+        headers = builds[spec.kind].report.select(*spec.header_names)
+        bad = header_violations(headers, spec).where((F.col("nulls") > 0) | (F.col("over_width") > 0)).collect()
         problems += [f"{spec.kind}.{r.column_name}: {r.nulls} NULL, {r.over_width} too long" for r in bad]
     if problems:
         raise ReportValidationError("; ".join(problems))
@@ -47,9 +50,10 @@ def _validate(written: dict[str, DataFrame]) -> None:
 def activity_reports_run(src: CrmSources, root: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     started = time.time()
     builds = {spec.kind: build_report(spec, src, settings) for spec in (CONTACT_REPORT, OPPORTUNITY_REPORT)}
+    validate(builds)
     tables = {REPORT_TABLES[k]: b.report for k, b in builds.items()}
     tables[QUARANTINE_TABLE] = builds["opportunity"].quarantine
-    publish_tables(src.spark, root, tables, validate=_validate)
+    publish_tables(src.spark, root, tables)
     rows = []
     for spec in (CONTACT_REPORT, OPPORTUNITY_REPORT):
         written = read_published(src.spark, root, REPORT_TABLES[spec.kind])

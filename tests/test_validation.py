@@ -1,3 +1,4 @@
+import os
 import tempfile
 
 import pytest
@@ -49,3 +50,20 @@ def test_reports_run_publishes_valid_pair(spark, odd):
     report = run.read_report(spark, root, r.OPPORTUNITY_REPORT)
     assert report.where(F.col("status").isNull()).count() == 0
     assert report.count() == out["Activity per Opportunity"].paged_rows + out["Activity per Opportunity"].inactive_entities
+
+
+def test_a_report_without_a_required_name_is_refused_before_writing(spark, odd):
+    src = CrmSources(spark, odd)
+    nameless = src.opportunities.withColumn("name", F.lit(None).cast("string"))  # made up for the test
+    root = tempfile.mkdtemp(prefix="reports-")
+    with pytest.raises(run.ReportValidationError, match="opportunity.opportunity"):
+        run.activity_reports_run(src.with_table("crm_opportunities", nameless), root)
+    assert os.listdir(root) == []
+
+
+def test_names_are_measured_before_clipping(spark, sf001):
+    src = CrmSources(spark, sf001)
+    long = src.activities.withColumn("regarding_name", F.lit("x" * 301))  # made up for the test
+    got = r.report_column_violations(src.with_table("crm_activities", long))
+    pages = r.summary_counts(r.CONTACT_REPORT, src).paged_rows
+    assert got.where("report = 'contact' and column_name = 'contact'").first().over_width == pages > 0
