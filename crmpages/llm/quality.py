@@ -5,9 +5,10 @@ eight-word windows.  Two fixed rules reject texts that are too short or mostly
 repeat themselves.  All other limits are learned: the shares of symbols,
 repeated lines and repeated words, and the mean word length, are summarised by
 mergeable quantile sketches for each language and source; a text far outside
-the usual range of its own group is rejected.  A group too small to judge takes
-the limits of its language, and a small language those of the whole corpus,
-whose sketches are merged from the groups' sketches.
+the usual range of its own group is rejected.  The fewer texts a group has, the more its
+limits lean on those of its language, and a small language's on those of the
+whole corpus, whose sketches are merged from the groups' sketches.  The share
+grows evenly with the size, so one more text never changes the limits abruptly.
 
 Null text counts as a text without words.  Null languages and sources are
 groups like any other.  Rows are judged one by one, so repeated rows and ids
@@ -44,7 +45,8 @@ ECHOES = "n_echo_words"
 # counts as no farther from the median than the lower one: junk lies above, and
 # may be more than a quarter of its group.
 FENCE = 3.0
-MIN_GROUP = 200
+# A group of this many texts or more stands on its own limits alone.
+FULL_GROUP = 200
 SKETCH_SIZE = 800
 # The limits are sent to all executors only while they are at most this many rows.
 MAX_SENT_GROUPS = 50_000
@@ -146,12 +148,13 @@ def group_limits(counts: DataFrame) -> DataFrame:
     whole = whole.where("n > 0").select(*[limit(F.col(m), m).alias(m) for m in MEASURES]).first()
     df = sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("lang_lang")))
 
+    def blend(own: Column, n: str, wider: Column) -> Column:
+        share = F.least(F.col(n) / FULL_GROUP, F.lit(1.0))
+        return share * own + (1 - share) * wider
+
     def of_group(m: str) -> Column:
-        return (
-            F.when(F.col("n") >= MIN_GROUP, limit(F.col(m), m))
-            .when(F.col("lang_n") >= MIN_GROUP, limit(F.col(f"lang_{m}"), m))
-            .otherwise(F.lit(whole[m] if whole else None).cast("double"))
-        )
+        corpus = F.lit(whole[m] if whole else None).cast("double")
+        return blend(limit(F.col(m), m), "n", blend(limit(F.col(f"lang_{m}"), m), "lang_n", corpus))
 
     return df.select("lang", "source", *[of_group(m).alias(f"max_{m}") for m in MEASURES])
 
@@ -181,7 +184,8 @@ def scored(docs: DataFrame) -> DataFrame:
 
 def filtered(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is kept, with their own columns."""
-    counted = with_counts(docs).withColumns({c: F.col(ROW)[c] for c in ("lang", "source")})
+    # Stored with the rows, as counting costs far more than reading them again.
+    counted = stored(with_counts(docs), "quality-counts").withColumns({c: F.col(ROW)[c] for c in ("lang", "source")})
     limits = group_limits(counted.drop(ROW))
     return unpacked(judged(counted, limits).where("kept"))
 

@@ -42,6 +42,19 @@ def test_limits_follow_the_group(spark):
     assert quality.scored(plain.union(tables)).where("kept and doc_id < 300").count() == 600
 
 
+def test_limits_change_gradually_with_the_size_of_a_group(spark):
+    clean = documents(spark, [prose(i) for i in range(300)])
+
+    def limit(n):
+        """The limit on symbols in a source of ``n`` texts that all hold many."""
+        tables = documents(spark, [" ".join(w + " ###" for w in prose(i).split()) for i in range(n)], source="b")
+        counts = quality.with_counts(clean.union(tables)).selectExpr("*", "_row.lang", "_row.source")
+        return quality.group_limits(counts).where("source = 'b'").first()["max_symbol_share"]
+
+    few, almost, full = limit(20), limit(199), limit(200)
+    assert few < almost < full and full - almost < 0.01
+
+
 def test_much_junk_does_not_lift_its_own_limit(spark):
     clean = [prose(i) for i in range(300)]
     junk = [" ".join(w + " ###" for w in prose(i).split()) for i in range(180)]
