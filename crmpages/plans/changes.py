Change merge: one shuffle instead of two

Symptom: report_slot_violations shuffled nine times the size of its tables; part of it was a separate shuffle in every merge that only removed repeated change rows.
Evidence: Repeated changes are identical and the merge keeps one row per activity anyway, so removing them first changed nothing, and it added 17 MB and a sort each time. On 0.07 GB: 665 MB shuffled, 409 s of JVM CPU a GB.
Fix: Changes go straight into the aggregation that picks the newest version of each activity.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 684 -> 371 s, shuffle 6.72 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 0.85 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 361 -> 260 MB; at 6 GB of input CPU 2846 -> 1949 s, shuffle 61.81 -> 19.35 GB, spill 0.00 -> 0.00 GB, read 22.62 -> 15.08 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 957 -> 489 MB; with hot keys, at 1 GB of input CPU 593 -> 386 s, shuffle 6.63 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 0.83 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 487 -> 386 MB.

@@ -2,7 +2,7 @@
 
 The snapshot holds one row per activity.  The change feed is delivered at
 least once, out of order and partly late; merging keeps, per activity, the
-row with the highest version among the snapshot and the distinct changes, so
+row with the highest version among the snapshot and the changes, so
 a change applies exactly when it is the newest: replaying, repeating or
 reordering change rows cannot alter the result.  A winning delete removes the
 activity.  The merge is one aggregation by activity id (``max_by``), combined
@@ -34,9 +34,10 @@ def clean_snapshot(activities: DataFrame) -> DataFrame:
 
 
 def change_rows(changes: DataFrame) -> DataFrame:
-    """Distinct changes as candidate snapshot rows with a delete flag."""
-    distinct = changes.dropDuplicates(["activity_id", "version_number"])
-    return distinct.select(
+    """Changes as candidate snapshot rows with a delete flag.
+
+    Repeated changes stay in: they are identical, so it makes no difference which of them wins."""
+    return changes.select(
         F.col("activity_id"),
         F.col("version_number"),
         (F.lower("change_type") == F.lit("delete")).alias("_delete"),

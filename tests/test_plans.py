@@ -72,3 +72,10 @@ def test_report_cleans_descriptions_before_the_first_shuffle(spark, sf001):
                 if "regexp_replace" in line:
                     break
                 assert "Exchange hashpartitioning" not in line, f"{kind}: raw descriptions are shuffled"
+
+
+def test_merge_shuffles_once(spark, sf001):
+    from crmpages.plans.changes import merged_activities
+    from crmpages.sources import CrmSources
+
+    assert plan_text(merged_activities(CrmSources(spark, sf001))).count("Exchange hashpartitioning") == 1
