Slot violations: shuffle lengths instead of texts, and once for both reports

Symptom: report_slot_violations still shuffled seven times the size of its tables.
Evidence: The merge of the pending changes ran three times (once to count large histories, once for each report) and carried every subject and description, although only their lengths are compared with the columns. On 0.07 GB: 485 MB shuffled, 368 s of JVM CPU a GB.
Fix: Subjects and descriptions are measured before the merge and before the slot layout joins its records. Large histories are counted in the two tables themselves, without a merge. Both reports ask for the same columns, so Spark shuffles the activities once for both.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 684 -> 371 s, shuffle 6.72 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 0.85 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 361 -> 260 MB; at 6 GB of input CPU 2846 -> 1949 s, shuffle 61.81 -> 19.35 GB, spill 0.00 -> 0.00 GB, read 22.62 -> 15.08 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 957 -> 489 MB; with hot keys, at 1 GB of input CPU 593 -> 386 s, shuffle 6.63 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 0.83 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 487 -> 386 MB.

@@ -15,7 +15,7 @@ from crmpages.operators.joins import without_match
 from crmpages.operators.ordering import assign_slots
 from crmpages.operators.reshape import SLOT_FIELDS, unpack_pages
 from crmpages.operators.skew import union_all
-from crmpages.plans.feeds import KEY, contact_feed_internal, opportunity_feed_internal
+from crmpages.plans.feeds import KEY, Feed, contact_feed_internal, opportunity_feed_internal
 from crmpages.plans.reports import CONTACT_REPORT, build_report, rank_feed_parts
 from crmpages.plans.sql_common import with_feeds
 from crmpages.sources.readers import CrmSources
@@ -56,15 +56,18 @@ OPPORTUNITY_HISTORY_SIZES_SQL = _sizes_sql("ofeed", "opportunity_id")
 # ---------------------------------------------------------------- layout
 
 
-def slot_layout(feed_df: DataFrame, page_size: int) -> DataFrame:
+def slot_layout(feed: Feed, page_size: int) -> DataFrame:
     """Slot columns of a report derived lazily from its feed, in one
     aggregation pipeline: per-entity counts and text widths, then a global
-    maximum; N = min(longest history, page size) slots of six columns."""
-    per_key = feed_df.groupBy(KEY).agg(
+    maximum; N = min(longest history, page size) slots of six columns.
+
+    Subjects are measured before the feed's join, so only their lengths are shuffled."""
+    rows = feed.activities.select(KEY, "activity_id", "author", "type", text_length("subject").alias("subject"))
+    per_key = union_all(feed.joined(feed.eligible.select(KEY), rows)).groupBy(KEY).agg(
         F.count(F.lit(1)).alias("n"),
         F.max(text_length("author")).alias("cb"),
         F.max(text_length("type")).alias("ty"),
-        F.max(text_length("subject")).alias("su"),
+        F.max("subject").alias("su"),
     )
     glob = per_key.agg(
         F.least(F.coalesce(F.max("n"), F.lit(0)), F.lit(page_size)).alias("n_slots"),
@@ -98,11 +101,11 @@ def slot_layout(feed_df: DataFrame, page_size: int) -> DataFrame:
 
 
 def contact_slot_layout(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return slot_layout(contact_feed_internal(src, settings).df, settings.page_size)
+    return slot_layout(contact_feed_internal(src, settings), settings.page_size)
 
 
 def opportunity_slot_layout(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return slot_layout(opportunity_feed_internal(src, settings).df, settings.page_size)
+    return slot_layout(opportunity_feed_internal(src, settings), settings.page_size)
 
 
 def _layout_sql(feed: str) -> str:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmpages.config import DEFAULT_SETTINGS, ReportSettings
-from crmpages.functions.columns import blank_if_null, id_key, text_length
+from crmpages.functions.columns import id_key, text_length
 from crmpages.operators.ordering import assign_slots
 from crmpages.operators.reshape import SLOT_FIELDS, SLOT_SOURCE
 from crmpages.operators.skew import union_all
 from crmpages.plans.changes import ACTIVITY_CHANGE_MERGE_SQL, merged_activities
-from crmpages.plans.feeds import KEY, opportunity_feed_internal
+from crmpages.plans.feeds import KEY, Feed, hot_regarding_keys, opportunity_feed_internal
 from crmpages.plans.histories import CONTACT_SLOT_LAYOUT_SQL, OPPORTUNITY_SLOT_LAYOUT_SQL, slot_layout
 from crmpages.plans.reports import CONTACT_REPORT, OPPORTUNITY_REPORT, ReportSpec, feed_for, rank_feed_parts
 from crmpages.plans.sql_common import with_feeds
@@ -21,6 +21,7 @@ from crmpages.sources.readers import CrmSources
 
 INTAKE_TABLE = "opportunity_report_intake"
 HELD_BACK = "held back"
+UNBOUNDED = 2**31 - 1
 
 
 def opportunity_intake(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -56,34 +57,49 @@ FROM opp_ent e LEFT JOIN ofeed f ON f.k = e.k WHERE e.opp_state_code IS NULL GRO
 """)
 
 
-def slot_violations(spec: ReportSpec, src: CrmSources, new: CrmSources, settings: ReportSettings) -> DataFrame:
+def text_lengths(rows: DataFrame) -> DataFrame:
+    """Activities or changes with the length of each long text in its place, which is all that widths are checked against."""
+    return rows.withColumns({
+        "regarding_name": F.lit(None).cast("string"),
+        "subject": text_length("subject"),
+        "description": text_length("description"),
+    })
+
+
+def slot_violations(spec: ReportSpec, published: list[tuple[str, int | None]], feed: Feed,
+                    settings: ReportSettings) -> DataFrame:
     """For each slot column before or after: whether the published report lacks
     it, and how many new values do not fit.
 
-    The published layout, at most six columns for each slot of a page, is read
-    first; its widths then check all new values in one aggregation by slot.
+    ``published`` holds the names and widths of the slot columns, at most six for
+    each slot of a page; ``feed`` the new activities with ``text_lengths``.  All
+    new values are checked in one aggregation by slot.
     """
-    published = [(r["column_name"], r["width"]) for r in slot_layout(feed_for(spec, src, settings).df, settings.page_size).collect()]
     widths = {name.split(" ", 1)[1]: width for name, width in published}
     n_slots = len(published) // len(SLOT_FIELDS)
 
-    feed = feed_for(spec, new, settings)
-    description = blank_if_null("description") if spec.kind == "contact" else F.col("description")
-    rows = [p.select(KEY, "activity_id", "created_on", F.col("author").alias("created_by"), "type", "state", "subject",
-                     description.alias("description")) for p in feed.parts]
-    placed = assign_slots(union_all(rank_feed_parts(feed, rows, "created_on", settings)), "rank", settings.page_size)
-    missing = F.col("slot") > n_slots
+    rows = feed.activities.select(KEY, "activity_id", "created_on", F.col("author").alias("created_by"), "type", "state",
+                                  "subject", "description")
+    ranked = rank_feed_parts(feed, feed.joined(feed.eligible.select(KEY), rows), "created_on", settings)
+    placed = assign_slots(union_all(ranked), "rank", settings.page_size)
+    length = {c: text_length(c) for c in ("created_by", "type", "state")} | {c: F.col(c) for c in ("subject", "description")}
+    length["created_on"] = F.when(F.col("created_on").isNotNull(), 0)
+    if spec.kind == "contact":
+        length["description"] = F.coalesce("description", F.lit(0))  # this report shows a missing description as blank
     counts = []
     for (field, _), source in zip(SLOT_FIELDS, SLOT_SOURCE, strict=True):
         width = widths.get(field)
-        too_long = F.lit(False) if width is None else text_length(source) > width
-        counts.append(F.count_if(F.col(source).isNotNull() & (missing | too_long)).alias(field))
+        # A missing column holds no value, not even a blank one.
+        longest = F.when(F.col("slot") > n_slots, -1).otherwise(UNBOUNDED if width is None else width)
+        counts.append(F.count_if(length[source] > longest).alias(field))
     by_slot = placed.groupBy("slot").agg(*counts)
     cells = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("over_width")) for f, _ in SLOT_FIELDS]))
     after = by_slot.select("slot", cells.alias("c")).select(
         F.concat_ws(" ", F.col("slot").cast("string"), "c.field").alias("column_name"), "c.over_width"
     )
-    before = src.spark.createDataFrame([(n, w, False) for n, w in published], "column_name string, width int, missing boolean")
+    before = placed.sparkSession.createDataFrame(
+        [(n, w, False) for n, w in published], "column_name string, width int, missing boolean"
+    )
     return before.join(after, "column_name", "full").select(
         F.lit(spec.kind).alias("report"), "column_name", F.coalesce("missing", F.lit(True)).alias("missing"), "width",
         F.coalesce("over_width", F.lit(0)).cast("long").alias("over_width"),
@@ -92,9 +108,23 @@ def slot_violations(spec: ReportSpec, src: CrmSources, new: CrmSources, settings
 
 def report_slot_violations(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Whether the slot columns of both published reports can hold the activities after the pending changes."""
-    new = src.with_table("crm_activities", merged_activities(src))
-    contact, opportunity = (slot_violations(s, src, new, settings) for s in (CONTACT_REPORT, OPPORTUNITY_REPORT))
-    return contact.unionByName(opportunity)
+    # Every record that is hot before or after the changes is hot in both tables together.
+    regarded = src.activities.select("regarding_id").unionByName(src.activity_changes.select("regarding_id"))
+    hot = hot_regarding_keys(src.with_table("crm_activities", regarded), settings)
+    measured = src.with_table("crm_activities", text_lengths(src.activities)).with_table(
+        "crm_activity_changes", text_lengths(src.activity_changes))
+    new = src.with_table("crm_activities", merged_activities(measured))
+
+    specs = (CONTACT_REPORT, OPPORTUNITY_REPORT)
+    # Read together, and below compared together, both reports share one shuffle of the activities.
+    layouts = union_all([
+        slot_layout(feed_for(s, src, settings, hot), settings.page_size).withColumn("report", F.lit(s.kind)) for s in specs
+    ]).collect()
+    return union_all([
+        slot_violations(s, [(r["column_name"], r["width"]) for r in layouts if r["report"] == s.kind],
+                        feed_for(s, new, settings, hot), settings)
+        for s in specs
+    ])
 
 
 def _slot_violations_sql() -> str:

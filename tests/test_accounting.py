@@ -7,6 +7,7 @@ import pytest
 
 from crmpages import jobs
 from crmpages.config import DEFAULT_SETTINGS
+from crmpages.operators.reshape import SLOT_FIELDS
 from crmpages.plans import accounts, intake, reconciliation
 from crmpages.plans.reports import CONTACT_REPORT, OPPORTUNITY_REPORT, opportunity_activity_report, summary_counts
 from crmpages.sources import CrmSources
@@ -27,7 +28,8 @@ def test_equals_sql(spark, sf01, name):
     assert_same_rows(getattr(jobs, name)(spark, sf01), duck(sf01), SQL[name])
 
 
-@pytest.mark.parametrize("fn", [accounts.account_activity_timeline, reconciliation.activity_report_reconciliation])
+@pytest.mark.parametrize("fn", [accounts.account_activity_timeline, reconciliation.activity_report_reconciliation,
+                                intake.report_slot_violations])
 def test_hot_records_and_accounts(spark, sf01, fn):
     src, hot = CrmSources(spark, sf01), DEFAULT_SETTINGS.with_(hot_key_rows=40, rows_per_task=30)
     assert Counter(fn(src, hot).collect()) == Counter(fn(src).collect())
@@ -74,3 +76,22 @@ def test_changes_that_lengthen_a_history_and_a_subject(spark):
     assert len(rows) == 18
     assert [rows[f"{i} Subject"] for i in (1, 2, 3)] == [(False, 11, 0), (False, 11, 1), (True, None, 1)]
     assert rows["3 Description"] == (True, None, 1) and rows["2 Description"] == (False, None, 0)
+
+
+def test_repeated_changes_and_missing_texts(spark):
+    src = sources(
+        spark,
+        contacts=[contact("C1")], contact_ext=[("C1", "K1")],
+        opportunities=[("O1", "Deal", "U1", "K1", None, "Buyer")], opportunity_ext=[("O1", None, None, None, None)],
+        activities=[act("c", "C1"), act("o", "O1"), act("o", "O1")],
+    )
+    change = lambda i, reg: (i, 5, "create", T0, reg, None, "U1", None, 4210, 1, None, None)
+    src.overrides["crm_activity_changes"] = spark.createDataFrame(
+        [change("c2", "c1"), change("c2", "c1"), change("o2", "o1"), change("o2", "o1"), change("x", None)],
+        TABLE_SCHEMAS["crm_activity_changes"],
+    )
+    rows = {(r["report"], r["column_name"]): tuple(r)[2:] for r in intake.report_slot_violations(src).collect()}
+    assert len(rows) == 24
+    # The second slot is missing.  Only the contact report shows a missing description as a value, a blank one.
+    over = {kind: [rows[kind, f"2 {field}"][2] for field, _ in SLOT_FIELDS] for kind in ("contact", "opportunity")}
+    assert over == {"contact": [0, 1, 1, 1, 0, 1], "opportunity": [0, 1, 1, 1, 0, 0]}

@@ -74,6 +74,19 @@ def test_report_cleans_descriptions_before_the_first_shuffle(spark, sf001):
                 assert "Exchange hashpartitioning" not in line, f"{kind}: raw descriptions are shuffled"
 
 
+@pytest.mark.parametrize("name", ["contact_slot_layout", "opportunity_slot_layout", "report_slot_violations"])
+def test_slot_widths_shuffle_no_long_texts(spark, sf001, name):
+    lines = plan_text(getattr(jobs, name)(spark, sf001)).splitlines()
+    scans = [i for i, line in enumerate(lines) if "crm_activit" in line and "subject" in line]
+    assert scans
+    for scan in scans:
+        # A plan lists each step above its input: go up from the scan.
+        for line in reversed(lines[:scan]):
+            if "length(rtrim(subject" in line:
+                break
+            assert "Exchange hashpartitioning" not in line, "raw subjects are shuffled"
+
+
 def test_merge_shuffles_once(spark, sf001):
     from crmpages.plans.changes import merged_activities
     from crmpages.sources import CrmSources
