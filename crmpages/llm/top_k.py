Nearest vectors: add posting lists that name most rows without looking up rows

Symptom: The search for nearest vectors (top_k.nearest_vectors) spent most of its CPU time in Python: 847 of 990 s a GB.
Evidence: 80 % of the time of a block went into adding posting lists to the scores by row number, although each list named nearly every row. Building the lists scanned all components once for each component, and every query made its own table of results.
Fix: A list that names at least half of the rows holds a weight for each row and is added directly; all others are added by row number as before. Lists are cut from one sort, results are joined once, and scores take 32 bits where the largest possible sum fits.
Effect: at 0.6 GB of input CPU 155 -> 142 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4008 -> 748 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 371 -> 57 s, peak JVM execution memory of a task 224 -> 224 MB; with hot keys, at 0.6 GB of input CPU 151 -> 144 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -36,32 +36,65 @@ def whole_vectors(vectors: DataFrame) -> DataFrame:
     return df.select(F.col("vec_id").cast("long"), terms.alias("terms")).groupBy("vec_id").agg(F.min("terms").alias("terms"))
 
 
+def largest(vectors: pd.Series) -> int:
+    """The largest size of any component."""
+    return max((max(int(v.max()), -int(v.min())) for v in vectors if len(v)), default=0)
+
+
+def posting_lists(vectors: pd.Series, dtype: type) -> dict[int, tuple[np.ndarray | None, np.ndarray]]:
+    """For each component, the rows in which it is not zero and its weights there.
+
+    A list that names at least half of the rows has a weight for every row
+    instead, zeros too.  That takes no more space than row numbers would, and such
+    a list is added to the scores without looking up each row.
+    """
+    n, widths = len(vectors), [len(v) for v in vectors]
+    if not any(widths):
+        return {}
+    weights = np.concatenate(list(vectors)).astype(dtype)
+    terms = np.concatenate([np.arange(w, dtype=np.int32) for w in widths])
+    order = np.flatnonzero(weights)
+    order = order[np.argsort(terms[order], kind="stable")]
+    ends = np.cumsum(np.bincount(terms[order]))[:-1]
+    rows = np.repeat(np.arange(n), widths)[order]
+    postings = {}
+    for t, (at, weight) in enumerate(zip(np.split(rows, ends), np.split(weights[order], ends), strict=True)):
+        if 2 * len(at) >= n:
+            every = np.zeros(n, dtype)
+            every[at] = weight
+            postings[t] = None, every
+        elif len(at):
+            postings[t] = at, weight
+    return postings
+
+
 def best_in_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` best candidates of one block for each query."""
     candidates = candidates.sort_values("vec_id")
     ids, n = candidates["vec_id"].to_numpy(), len(candidates)
-    rows = np.repeat(np.arange(n), candidates["terms"].map(len))
-    terms = np.concatenate([np.arange(len(v)) for v in candidates["terms"]]) if n else rows
-    weights = np.concatenate(list(candidates["terms"])) if n else rows
-    postings = {}
-    for t in np.unique(terms):
-        own = (terms == t) & (weights != 0)
-        # A list that names every row needs no row numbers.
-        postings[t] = (slice(None) if own.sum() == n else rows[own]), weights[own]
+    # Scores take 32 bits where no sum of products can need more.
+    highest = largest(queries["terms"]) * largest(candidates["terms"]) * max(map(len, candidates["terms"]), default=0)
+    dtype = np.int32 if highest < 2**31 else np.int64
+    postings = posting_lists(candidates["terms"], dtype)
     found = []
     for query_id, query in zip(queries["vec_id"], queries["terms"], strict=True):
-        scores = np.zeros(n, dtype=np.int64)
+        query = query.astype(dtype)
+        scores = np.zeros(n, dtype)
         for t in np.flatnonzero(query):
             if t in postings:
                 at, weight = postings[t]
-                scores[at] += query[t] * weight
-        others = np.flatnonzero(ids != query_id)
-        scores = scores[others]
-        least = np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) > k else None
-        top = np.arange(len(scores)) if least is None else np.flatnonzero(scores >= least)
-        top = top[np.argsort(-scores[top], kind="stable")][:k]  # ids ascend, so ties go to the smaller
-        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[others[top]], "score": scores[top]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+                if at is None:
+                    scores += query[t] * weight
+                else:
+                    scores[at] += query[t] * weight
+        # One more than asked for, as the query itself may be among them.
+        least = np.partition(scores, n - k - 1)[n - k - 1] if n > k + 1 else None
+        top = np.arange(n) if least is None else np.flatnonzero(scores >= least)
+        top = top[np.argsort(-scores[top], kind="stable")]  # ids ascend, so ties go to the smaller
+        top = top[ids[top] != query_id][:k]
+        found.append((np.full(len(top), query_id), ids[top], scores[top]))
+    columns = map(np.concatenate, zip(*found)) if found else [[]] * 3
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)), dtype="int64")
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
