Account timeline: remove copies of activities in the shuffle of the join

Symptom: account_activity_timeline shuffled twice the size of its tables.
Evidence: Activities were shuffled by their id to remove copies, then again by record for the join with accounts, and once more by id only to count the activities of each account. On 0.06 GB: 129 MB shuffled, 207 s of JVM CPU a GB.
Fix: Copies are alike in the record they regard, so they are removed where the join has already brought the rows of a record together. Large accounts are found from counts alone. Records that hold a very large share of the rows are still spread over many tasks.
Effect: at 1 GB of input CPU 350 -> 364 s, shuffle 1.37 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.34 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 1405 -> 1371 s, shuffle 13.39 -> 8.45 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 5.35 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 268 -> 260 MB; with hot keys, at 1 GB of input CPU 347 -> 397 s, shuffle 1.32 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.32 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,21 +29,29 @@ def lookup_roles(df: DataFrame, dim: DataFrame, dim_key: str, value: str, roles:
 
 
 def join_on_key(facts: DataFrame, dims: DataFrame, key: str, hot: dict[str, int] | None = None, *, spread_by: str,
-                rows_per_task: int, how: str = "inner") -> DataFrame:
+                rows_per_task: int, how: str = "inner", distinct: Callable[..., DataFrame] | None = None) -> DataFrame:
     """Inner or left equi-join of many facts to dimension rows unique on ``key``.
 
     Rows of hot keys are spread over tasks by the column ``spread_by``; all other
     rows take the ordinary join.  Rows without a key, which match nothing, stay out
     of the shuffle.
+
+    ``distinct(rows, *columns)`` removes copies of facts, which are alike in
+    ``columns`` too.  Facts are shuffled by key for the join anyway, so copies are
+    removed there, without a shuffle of their own.
     """
     keyed = facts.where(F.col(key).isNotNull())
     cold, hot_rows = split_hot(keyed, key, hot)
+    if distinct is not None:
+        cold = distinct(cold.repartition(key), key)
+        hot_rows = None if hot_rows is None else distinct(hot_rows)
     parts = [cold.join(dims, key, how)]
     if hot_rows is not None:
         parts.append(spread_join(hot_rows, dims, key, hot, rows_per_task, spread_by, how))
     if how == "left":
         missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in dims.schema if f.name != key]
-        parts.append(facts.where(F.col(key).isNull()).select("*", *missing))
+        unkeyed = facts.where(F.col(key).isNull())
+        parts.append((unkeyed if distinct is None else distinct(unkeyed)).select("*", *missing))
     return union_all(parts)
 
 

@@ -40,11 +40,11 @@ def account_links(src: CrmSources) -> DataFrame:
 def account_activity_timeline(src: CrmSources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One row for each account and activity that concerns it, ranked newest first."""
     acts = qualifying_activities(src, settings).select(KEY, "activity_id", "created_on", "author", "type_code", "subject")
-    acts = distinct_activities(acts)
     links = account_links(src)
     found = join_on_key(acts, links, KEY, hot_regarding_keys(src, settings), spread_by="activity_id",
-                        rows_per_task=settings.rows_per_task)
+                        rows_per_task=settings.rows_per_task, distinct=distinct_activities)
     # An account gathers the rows of many records, so it can be hot although none of them is.
+    # Copies count here: that finds every hot account, and leaves only counts to shuffle.
     sizes = acts.groupBy(KEY).agg(F.count("*").alias("n")).join(links, KEY)
     hot = find_hot_keys(sizes, "account_id", settings.hot_key_rows, F.col("n"))
     ranked = running_sum(found, "account_id", newest_first(), "rank", hot=hot, rows_per_task=settings.rows_per_task)

@@ -46,9 +46,12 @@ ACTIVITY_FIELDS = (
 )
 
 
-def distinct_activities(activities: DataFrame) -> DataFrame:
-    """One row per activity id; exported pages overlap, and copies are identical."""
-    return activities.dropDuplicates(["activity_id"])
+def distinct_activities(activities: DataFrame, *columns: str) -> DataFrame:
+    """One row per activity id; exported pages overlap, and copies are identical.
+
+    As copies are alike in any other ``columns`` too, rows that are partitioned by
+    one of these need no further shuffle if it is named."""
+    return activities.dropDuplicates([*columns, "activity_id"])
 
 
 def authors(owners: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

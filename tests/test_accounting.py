@@ -95,3 +95,13 @@ def test_repeated_changes_and_missing_texts(spark):
     # The second slot is missing.  Only the contact report shows a missing description as a value, a blank one.
     over = {kind: [rows[kind, f"2 {field}"][2] for field, _ in SLOT_FIELDS] for kind in ("contact", "opportunity")}
     assert over == {"contact": [0, 1, 1, 1, 0, 1], "opportunity": [0, 1, 1, 1, 0, 0]}
+
+
+@pytest.mark.parametrize("hot_key_rows", [100, 2])
+def test_copies_of_activities_count_once_in_a_timeline(spark, hot_key_rows):
+    rows = [act("x1", "c1", ts=T0), act("x2", "C1", subject=None), act("x3", None), act("x4", "A1", ts=T0), act("x5", "C1", ts=T0)]
+    src = sources(spark, contacts=[contact("C1", account="a1")], activities=rows * 3)
+    settings = DEFAULT_SETTINGS.with_(hot_key_rows=hot_key_rows, rows_per_task=2)
+    got = accounts.account_activity_timeline(src, settings).select("rank", "activity_id", "via", "subject").collect()
+    assert sorted(map(tuple, got)) == [(1, "x1", "contact", "s"), (2, "x4", "account", "s"), (3, "x5", "contact", "s"),
+                                       (4, "x2", "contact", None)]

@@ -9,7 +9,7 @@ from crmpages.operators.ordering import hot_partitions, newest_first, running_su
 from crmpages.operators.skew import find_hot_keys, split_hot, spread_join
 from crmpages.plans import analytics as an
 from crmpages.plans import histories as h
-from crmpages.plans.feeds import contact_feed_internal
+from crmpages.plans.feeds import contact_feed_internal, distinct_activities
 from crmpages.plans.reports import CONTACT_REPORT, OPPORTUNITY_REPORT, build_report
 from crmpages.sources import CrmSources
 
@@ -73,3 +73,14 @@ def test_any_number_of_hot_keys_is_spread(spark):
     ranked = running_sum_hot(hot_rows, "_key", order, "rank", None, hot_partitions(hot, 3000))
     want = running_sum_plain(hot_rows, "_key", order, "rank")
     assert sorted(ranked.collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_join_removes_copies_of_facts(spark, how):
+    rows = [("K1", "a"), ("K1", "b"), ("K2", "c"), ("K9", "d"), (None, "e")]
+    facts = spark.createDataFrame(rows * 3, "_key string, activity_id string").repartition(4)
+    dims = spark.createDataFrame([("K1", 1), ("K2", 2)], "_key string, n int")
+    want = sorted(facts.distinct().join(dims, "_key", how).collect(), key=str)
+    for hot in ({}, {"K1": 6}):
+        got = join_on_key(facts, dims, "_key", hot, spread_by="activity_id", rows_per_task=2, how=how, distinct=distinct_activities)
+        assert sorted(got.collect(), key=str) == want

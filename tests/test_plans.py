@@ -92,3 +92,8 @@ def test_merge_shuffles_once(spark, sf001):
     from crmpages.sources import CrmSources
 
     assert plan_text(merged_activities(CrmSources(spark, sf001))).count("Exchange hashpartitioning") == 1
+
+
+def test_timeline_shuffles_activities_by_record_and_account_only(spark, sf001):
+    text = plan_text(jobs.account_activity_timeline(spark, sf001))
+    assert "hashpartitioning(_key" in text and "hashpartitioning(activity_id" not in text
